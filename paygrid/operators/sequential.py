@@ -1,0 +1,153 @@
+"""Order-dependent decisions settled as a fixed point of set-based rounds.
+
+Some rules judge each change against state left by earlier accepted changes:
+a card amendment may not take a (employee, date) key another card holds, a
+subunit may not be renamed to a name in use, a transfer may not overfill the
+seat counter of its new cell.  One change can free what a later one needs, in
+another key, so a single window pass cannot decide them.
+
+``settle_moves`` decides them without replaying rows one at a time.  Events
+move an *entity* (a card, a subunit, an employee) from its current key to a
+new key, and may add or remove units from per-key *counters*.  Starting from
+the guess "every event is accepted", each round recomputes, for every event
+and from the verdicts of strictly earlier events only:
+
+* ``_cur``     -- the entity's key just before the event,
+* ``_cnt_new`` -- the counter of the event's new key just before it,
+* ``_cnt_cur`` -- the counter of the entity's current key just before it,
+
+and then each verdict from those.  The verdict of event ``i`` depends only
+on verdicts of events before ``i``, so after round ``r`` the first ``r``
+events are final and the fixed point -- which is unique -- is the answer a
+row-at-a-time replay gives.  In practice chains of dependent events are
+short and a few rounds suffice.  Every round touches only the events (and
+the keys and entities they name), is checkpointed to cut the lineage, and the
+loop raises instead of returning a wrong answer when ``max_rounds`` runs out.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROUNDS = 500
+
+
+class NotSettled(RuntimeError):
+    """The verdicts still changed after the allowed number of rounds."""
+
+
+def _checkpoint(df: DataFrame) -> DataFrame:
+    from paygrid.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _state(
+    events: DataFrame,
+    base: DataFrame,
+    effects: Callable[[], Sequence[tuple[Column, Column]]],
+) -> DataFrame:
+    """Add ``_cur``, ``_cnt_new``, ``_cnt_cur`` (and base extras) given ``_acc``."""
+    by_entity = Window.partitionBy("_entity").orderBy("_seq").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    last_acc = F.last(
+        F.when(F.col("_acc"), F.struct(F.col("_new").alias("k"))), ignorenulls=True
+    ).over(by_entity)
+    ev = events.withColumn("_last", last_acc).withColumn(
+        "_cur", F.when(F.col("_last").isNotNull(), F.col("_last.k")).otherwise(F.col("_key0"))
+    ).drop("_last")
+
+    pairs = F.array(*[F.struct(k.alias("key"), d.cast("long").alias("delta")) for k, d in effects()])
+    deltas = (
+        ev.filter(F.col("_acc"))
+        .select("_seq", F.explode(pairs).alias("_d"))
+        .select(F.col("_d.key").alias("_k"), "_seq", F.col("_d.delta").alias("_delta"), F.lit(1).alias("_ord"),
+                F.lit(None).cast("string").alias("_which"))
+        .filter(F.col("_k").isNotNull() & (F.col("_delta") != 0))
+    )
+    asks = ev.select(
+        "_seq",
+        F.explode(
+            F.array(
+                F.struct(F.col("_new").alias("k"), F.lit("new").alias("w")),
+                F.struct(F.col("_cur").alias("k"), F.lit("cur").alias("w")),
+            )
+        ).alias("_q"),
+    ).select(
+        F.col("_q.k").alias("_k"), "_seq", F.lit(0).cast("long").alias("_delta"), F.lit(0).alias("_ord"),
+        F.col("_q.w").alias("_which"),
+    ).filter(F.col("_k").isNotNull())
+    running = Window.partitionBy("_k").orderBy("_seq", "_ord").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    summed = (
+        deltas.unionByName(asks)
+        .withColumn("_moved", F.sum("_delta").over(running))
+        .filter(F.col("_ord") == 0)
+        .groupBy("_seq")
+        .agg(
+            F.max(F.when(F.col("_which") == "new", F.col("_moved"))).alias("_moved_new"),
+            F.max(F.when(F.col("_which") == "cur", F.col("_moved"))).alias("_moved_cur"),
+        )
+    )
+    extras = [c for c in base.columns if c != "_key"]
+    base_new = base.select(F.col("_key").alias("_new"), *[F.col(c).alias(f"{c}_new") for c in extras])
+    base_cur = base.select(F.col("_key").alias("_cur"), *[F.col(c).alias(f"{c}_cur") for c in extras])
+    out = (
+        ev.join(summed, "_seq", "left")
+        .join(base_new, "_new", "left")
+        .join(base_cur, "_cur", "left")
+    )
+    return out.withColumn(
+        "_cnt_new", F.coalesce("_base_new", F.lit(0)) + F.coalesce("_moved_new", F.lit(0))
+    ).withColumn(
+        "_cnt_cur", F.coalesce("_base_cur", F.lit(0)) + F.coalesce("_moved_cur", F.lit(0))
+    ).drop("_moved_new", "_moved_cur")
+
+
+def settle_moves(
+    events: DataFrame,
+    entities: DataFrame,
+    base: DataFrame,
+    decide: Callable[[], Column],
+    effects: Callable[[], Sequence[tuple[Column, Column]]],
+    max_rounds: int = DEFAULT_MAX_ROUNDS,
+) -> DataFrame:
+    """Decide ordered moves; see the module docstring.
+
+    ``events``   -- ``_seq`` (unique order), ``_entity``, ``_new`` (new key,
+                    NULL for none) and any static columns ``decide`` reads.
+    ``entities`` -- ``_entity``, ``_key0``: each entity's key before any event.
+    ``base``     -- ``_key``, ``_base`` (the counter before any event; keys
+                    without a row count from 0) and optional static extras,
+                    exposed as ``<name>_new`` and ``<name>_cur``.
+    ``decide``   -- builds the acceptance Column from ``_cur``, ``_cnt_new``,
+                    ``_cnt_cur``, the extras and the static columns.
+    ``effects``  -- builds ``(key, delta)`` Columns an accepted event adds to
+                    counters, evaluated on that event's row.
+
+    Returns the events with ``_acc`` (final verdict) and the state columns.
+    """
+    known = entities.select("_entity", "_key0").dropDuplicates(["_entity"])
+    named = events.select("_entity").distinct()
+    ev = events.join(known.join(named, "_entity", "left_semi"), "_entity", "left")
+    ev = _checkpoint(ev.withColumn("_acc", F.lit(True)))
+    # Only keys an event can reach matter: new keys and named entities' keys.
+    reachable = ev.select(F.col("_new").alias("_key")).unionByName(
+        ev.select(F.col("_key0").alias("_key"))
+    ).filter(F.col("_key").isNotNull()).distinct()
+    base = _checkpoint(base.join(reachable, "_key", "left_semi"))
+    columns = ev.columns
+    for _ in range(max_rounds):
+        state = _state(ev, base, effects).withColumn("_next", F.coalesce(decide(), F.lit(False)))
+        state = _checkpoint(state)
+        changed = state.filter(F.col("_next") != F.col("_acc")).limit(1).count()
+        if changed == 0:
+            return state.drop("_acc").withColumnRenamed("_next", "_acc")
+        ev = _checkpoint(state.select(*[c for c in columns if c != "_acc"], F.col("_next").alias("_acc")))
+    raise NotSettled(f"verdicts still changing after {max_rounds} rounds")
