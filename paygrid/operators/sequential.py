@@ -9,8 +9,8 @@ another key, so a single window pass cannot decide them.
 ``settle_moves`` decides them without replaying rows one at a time.  Events
 move an *entity* (a card, a subunit, an employee) from its current key to a
 new key, and may add or remove units from per-key *counters*.  Starting from
-the guess "every event is accepted", each round recomputes, for every event
-and from the verdicts of strictly earlier events only:
+the guess "no event is accepted", each round recomputes, for every event
+and from the verdicts and effects of strictly earlier events only:
 
 * ``_cur``     -- the entity's key just before the event,
 * ``_cnt_new`` -- the counter of the event's new key just before it,
@@ -46,40 +46,51 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _state(
-    events: DataFrame,
-    base: DataFrame,
-    effects: Callable[[], Sequence[tuple[Column, Column]]],
-) -> DataFrame:
-    """Add ``_cur``, ``_cnt_new``, ``_cnt_cur`` (and base extras) given ``_acc``."""
+def _state(events: DataFrame, base: DataFrame) -> DataFrame:
+    """Add ``_cur``, ``_cur_tag``, ``_cnt_new``, ``_cnt_cur`` (and base
+    extras) given the previous round's verdicts ``_acc`` and effects ``_eff``."""
     by_entity = Window.partitionBy("_entity").orderBy("_seq").rowsBetween(
         Window.unboundedPreceding, -1
     )
+    tag = F.col("_tag") if "_tag" in events.columns else F.lit(None).cast("string")
     last_acc = F.last(
-        F.when(F.col("_acc"), F.struct(F.col("_new").alias("k"))), ignorenulls=True
+        F.when(F.col("_acc"), F.struct(F.col("_new").alias("k"), tag.alias("t"))),
+        ignorenulls=True,
     ).over(by_entity)
-    ev = events.withColumn("_last", last_acc).withColumn(
-        "_cur", F.when(F.col("_last").isNotNull(), F.col("_last.k")).otherwise(F.col("_key0"))
-    ).drop("_last")
-
-    pairs = F.array(*[F.struct(k.alias("key"), d.cast("long").alias("delta")) for k, d in effects()])
+    ev = (
+        events.withColumn("_last", last_acc)
+        .withColumn(
+            "_cur", F.when(F.col("_last").isNotNull(), F.col("_last.k")).otherwise(F.col("_key0"))
+        )
+        .withColumn("_cur_tag", F.col("_last.t"))
+        .drop("_last")
+    )
+    key_type = ev.schema["_new"].dataType.simpleString()
     deltas = (
         ev.filter(F.col("_acc"))
-        .select("_seq", F.explode(pairs).alias("_d"))
-        .select(F.col("_d.key").alias("_k"), "_seq", F.col("_d.delta").alias("_delta"), F.lit(1).alias("_ord"),
-                F.lit(None).cast("string").alias("_which"))
+        .select("_seq", F.explode("_eff").alias("_d"))
+        .select(
+            F.col("_d.key").alias("_k"),
+            "_seq",
+            F.col("_d.delta").alias("_delta"),
+            F.lit(1).alias("_ord"),
+            F.lit(None).cast("string").alias("_which"),
+        )
         .filter(F.col("_k").isNotNull() & (F.col("_delta") != 0))
     )
     asks = ev.select(
         "_seq",
         F.explode(
             F.array(
-                F.struct(F.col("_new").alias("k"), F.lit("new").alias("w")),
-                F.struct(F.col("_cur").alias("k"), F.lit("cur").alias("w")),
+                F.struct(F.col("_new").cast(key_type).alias("k"), F.lit("new").alias("w")),
+                F.struct(F.col("_cur").cast(key_type).alias("k"), F.lit("cur").alias("w")),
             )
         ).alias("_q"),
     ).select(
-        F.col("_q.k").alias("_k"), "_seq", F.lit(0).cast("long").alias("_delta"), F.lit(0).alias("_ord"),
+        F.col("_q.k").alias("_k"),
+        "_seq",
+        F.lit(0).cast("long").alias("_delta"),
+        F.lit(0).alias("_ord"),
         F.col("_q.w").alias("_which"),
     ).filter(F.col("_k").isNotNull())
     running = Window.partitionBy("_k").orderBy("_seq", "_ord").rowsBetween(
@@ -121,7 +132,10 @@ def settle_moves(
     """Decide ordered moves; see the module docstring.
 
     ``events``   -- ``_seq`` (unique order), ``_entity``, ``_new`` (new key,
-                    NULL for none) and any static columns ``decide`` reads.
+                    NULL for none), optionally ``_tag`` (a string an accepted
+                    event leaves on its entity, seen by later events of the
+                    entity as ``_cur_tag``) and any static columns ``decide``
+                    reads.
     ``entities`` -- ``_entity``, ``_key0``: each entity's key before any event.
     ``base``     -- ``_key``, ``_base`` (the counter before any event; keys
                     without a row count from 0) and optional static extras,
@@ -136,18 +150,36 @@ def settle_moves(
     known = entities.select("_entity", "_key0").dropDuplicates(["_entity"])
     named = events.select("_entity").distinct()
     ev = events.join(known.join(named, "_entity", "left_semi"), "_entity", "left")
-    ev = _checkpoint(ev.withColumn("_acc", F.lit(True)))
+    key_type = ev.schema["_new"].dataType.simpleString()
+    no_effects = F.array().cast(f"array<struct<key:{key_type},delta:bigint>>")
+    ev = _checkpoint(ev.withColumn("_acc", F.lit(False)).withColumn("_eff", no_effects))
     # Only keys an event can reach matter: new keys and named entities' keys.
     reachable = ev.select(F.col("_new").alias("_key")).unionByName(
         ev.select(F.col("_key0").alias("_key"))
     ).filter(F.col("_key").isNotNull()).distinct()
     base = _checkpoint(base.join(reachable, "_key", "left_semi"))
-    columns = ev.columns
+    columns = [c for c in ev.columns if c not in ("_acc", "_eff")]
+
+    def effect_array() -> Column:
+        pairs = [
+            F.struct(k.cast(key_type).alias("key"), d.cast("long").alias("delta"))
+            for k, d in effects()
+        ]
+        return F.when(F.col("_next"), F.array(*pairs)).otherwise(no_effects)
+
     for _ in range(max_rounds):
-        state = _state(ev, base, effects).withColumn("_next", F.coalesce(decide(), F.lit(False)))
-        state = _checkpoint(state)
-        changed = state.filter(F.col("_next") != F.col("_acc")).limit(1).count()
+        state = _state(ev, base).withColumn("_next", F.coalesce(decide(), F.lit(False)))
+        state = _checkpoint(state.withColumn("_eff_next", effect_array()))
+        changed = (
+            state.filter(
+                (F.col("_next") != F.col("_acc")) | ~F.col("_eff_next").eqNullSafe(F.col("_eff"))
+            )
+            .limit(1)
+            .count()
+        )
         if changed == 0:
-            return state.drop("_acc").withColumnRenamed("_next", "_acc")
-        ev = _checkpoint(state.select(*[c for c in columns if c != "_acc"], F.col("_next").alias("_acc")))
+            return state.drop("_acc", "_eff", "_eff_next").withColumnRenamed("_next", "_acc")
+        ev = state.select(
+            *columns, F.col("_next").alias("_acc"), F.col("_eff_next").alias("_eff")
+        )
     raise NotSettled(f"verdicts still changing after {max_rounds} rounds")

@@ -99,3 +99,101 @@ def replay_amendments(con):
             cards[card] = (emp, day, hours)
         out[seq] = reason
     return out, cards
+
+
+def _chart(con):
+    cells = {}
+    for cid, sub, pos, qty, occ in sorted(con.execute(
+            "SELECT id, subunit_id, position_id, quantity, occupied FROM staffing_chart").fetchall(),
+            key=lambda r: r[0]):
+        if sub is None or pos is None:
+            continue
+        cells.setdefault((sub, pos), [qty, occ])
+    return cells
+
+
+def _events(con, kind):
+    return con.execute(
+        "SELECT DISTINCT ON (seq) seq, employee_id, name, surname, patronymic, subunit_id, "
+        f"position_id, is_full_time FROM staff_event WHERE kind = '{kind}' ORDER BY seq").fetchall()
+
+
+def _sound(qty, occ):
+    return qty is not None and occ is not None and qty > 0 and 0 <= occ <= qty
+
+
+def replay_hires(con):
+    cells = _chart(con)
+    subunits = {r[0] for r in con.execute("SELECT id FROM subunit").fetchall()}
+    positions = {r[0] for r in con.execute("SELECT id FROM job_position").fetchall()}
+    top = con.execute("SELECT coalesce(max(id), 0) FROM employee").fetchall()[0][0]
+    out = {}
+    for seq, _, name, surname, patronymic, sub, pos, full in _events(con, "hire"):
+        cell = cells.get((sub, pos)) if sub is not None and pos is not None else None
+        if cell is None or cell[0] - cell[1] <= 0:
+            reason = "no_vacancy"
+        elif None in (name, surname, patronymic, full):
+            reason = "required"
+        elif sub not in subunits or pos not in positions:
+            reason = "reference"
+        else:
+            reason = None
+            cell[1] += 1
+            top += 1
+        out[seq] = (reason, top if reason is None else None)
+    return out
+
+
+def replay_leaves(con):
+    cells = _chart(con)
+    staff = {i: (s, p) for i, s, p in con.execute(
+        "SELECT id, subunit_id, position_id FROM employee").fetchall()}
+    out = {}
+    for seq, emp, *_ in _events(con, "leave"):
+        if emp is None or emp not in staff:
+            out[seq] = "not_found"
+            continue
+        sub, pos = staff[emp]
+        cell = cells.get((sub, pos)) if pos is not None and sub is not None else None
+        if cell is not None:
+            if not _sound(cell[0], cell[1] - 1):
+                out[seq] = "check"
+                continue
+            cell[1] -= 1
+        del staff[emp]
+        out[seq] = None
+    return out
+
+
+def replay_transfers(con):
+    cells = _chart(con)
+    staff = {i: (s, p) for i, s, p in con.execute(
+        "SELECT id, subunit_id, position_id FROM employee").fetchall()}
+    subunits = {r[0] for r in con.execute("SELECT id FROM subunit").fetchall()}
+    positions = {r[0] for r in con.execute("SELECT id FROM job_position").fetchall()}
+    out = {}
+    for seq, emp, _, _, _, sub, pos, _ in _events(con, "move"):
+        if emp is None or emp not in staff:
+            out[seq] = "not_found"
+            continue
+        if (sub is not None and sub not in subunits) or (pos is not None and pos not in positions):
+            out[seq] = "reference"
+            continue
+        old = staff[emp]
+        new_cell = cells.get((sub, pos)) if pos is not None and sub is not None else None
+        if new_cell is not None and new_cell[0] >= new_cell[1]:
+            old_cell = cells.get(old) if old[1] is not None and old[0] is not None else None
+            trial = {}
+            if old_cell is not None:
+                trial[old] = [old_cell[0], old_cell[1] - 1]
+            key = (sub, pos)
+            cur = trial.get(key, list(new_cell))
+            trial[key] = [cur[0], cur[1] + 1]
+            if not all(_sound(q, o) for q, o in trial.values()):
+                out[seq] = "check"
+                continue
+            for k, v in trial.items():
+                cells[k] = v
+        staff[emp] = (sub, pos)
+        out[seq] = None
+    return out
