@@ -197,3 +197,27 @@ def replay_transfers(con):
         staff[emp] = (sub, pos)
         out[seq] = None
     return out
+
+
+def replay_subunit_changes(con):
+    names = dict(con.execute("SELECT id, name FROM subunit").fetchall())
+    rows = []
+    for seq, sub, kind, new_name in con.execute(
+            "SELECT DISTINCT seq, subunit_id, kind, new_name FROM subunit_change ORDER BY seq").fetchall():
+        if sub not in names:
+            continue
+        old = names[sub]
+        if kind == "retire":
+            del names[sub]
+        elif kind == "rename":
+            if any(n == new_name for i, n in names.items() if i != sub):
+                continue
+            names[sub] = new_name
+        else:
+            continue
+        for ds in (old + "_subunit", "job_position", "subunit"):
+            rows.append((seq, sub, old + "_accountant", ds, "revoke"))
+        if kind == "rename":
+            for ds in (new_name + "_subunit", "job_position", "subunit"):
+                rows.append((seq, sub, new_name + "_accountant", ds, "grant"))
+    return sorted(rows), names
