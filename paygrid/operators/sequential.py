@@ -27,6 +27,7 @@ loop raises instead of returning a wrong answer when ``max_rounds`` runs out.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,12 +35,15 @@ from pyspark.sql import functions as F
 
 DEFAULT_MAX_ROUNDS = 500
 
+log = logging.getLogger(__name__)
+
 
 class NotSettled(RuntimeError):
     """The verdicts still changed after the allowed number of rounds."""
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and cut its lineage."""
     from paygrid.session import checkpoint_root
 
     checkpoint_root(df.sparkSession)
@@ -167,7 +171,7 @@ def settle_moves(
         ]
         return F.when(F.col("_next"), F.array(*pairs)).otherwise(no_effects)
 
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         state = _state(ev, base).withColumn("_next", F.coalesce(decide(), F.lit(False)))
         state = _checkpoint(state.withColumn("_eff_next", effect_array()))
         changed = (
@@ -178,6 +182,7 @@ def settle_moves(
             .count()
         )
         if changed == 0:
+            log.info("settled after %d rounds", round_no)
             return state.drop("_acc", "_eff", "_eff_next").withColumnRenamed("_next", "_acc")
         ev = state.select(
             *columns, F.col("_next").alias("_acc"), F.col("_eff_next").alias("_eff")

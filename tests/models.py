@@ -221,3 +221,45 @@ def replay_subunit_changes(con):
             for ds in (new_name + "_subunit", "job_position", "subunit"):
                 rows.append((seq, sub, new_name + "_accountant", ds, "grant"))
     return sorted(rows), names
+
+
+def replay_occupancy(con):
+    """Hires and leaves interleaved in seq order against one evolving chart."""
+    cells = _chart(con)
+    staff = {i: (s, p) for i, s, p in con.execute(
+        "SELECT id, subunit_id, position_id FROM employee").fetchall()}
+    subunits = {r[0] for r in con.execute("SELECT id FROM subunit").fetchall()}
+    positions = {r[0] for r in con.execute("SELECT id FROM job_position").fetchall()}
+    rows = con.execute(
+        "SELECT DISTINCT ON (seq) seq, kind, employee_id, name, surname, patronymic, subunit_id, "
+        "position_id, is_full_time FROM staff_event WHERE kind IN ('hire', 'leave') ORDER BY seq"
+    ).fetchall()
+    gone = set()
+    out = {}
+    for seq, kind, emp, name, surname, patronymic, sub, pos, full in rows:
+        if kind == "hire":
+            cell = cells.get((sub, pos)) if sub is not None and pos is not None else None
+            if cell is None or cell[0] - cell[1] <= 0:
+                reason = "no_vacancy"
+            elif None in (name, surname, patronymic, full):
+                reason = "required"
+            elif sub not in subunits or pos not in positions:
+                reason = "reference"
+            else:
+                reason = None
+                cell[1] += 1
+        else:
+            if emp is None or emp not in staff or emp in gone:
+                reason = "not_found"
+            else:
+                s, p = staff[emp]
+                cell = cells.get((s, p)) if s is not None and p is not None else None
+                if cell is not None and not _sound(cell[0], cell[1] - 1):
+                    reason = "check"
+                else:
+                    if cell is not None:
+                        cell[1] -= 1
+                    gone.add(emp)
+                    reason = None
+        out[seq] = reason
+    return out
