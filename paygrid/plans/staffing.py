@@ -338,3 +338,138 @@ def terminate_employees(spark: SparkSession, root: str) -> DataFrame:
 def transfer_employees(spark: SparkSession, root: str) -> DataFrame:
     """Verdicts on moves between cells in arrival order."""
     return transfer_rows(Tables(spark, root))
+
+
+# ------------------------------------------------------ the whole feed
+
+
+def staff_event_verdicts(t: Tables) -> DataFrame:
+    """Hires, moves and leaves interleaved in seq order against one evolving
+    employee table and seat chart.
+
+    Each event is judged by the rule of its kind (see ``hire_verdicts``,
+    ``_leave_verdicts`` and ``transfer_verdicts``), but all of them see the
+    seats taken and freed by every earlier accepted event, and a leaver can
+    no longer move or leave.  Employees are the stored ones; an id the
+    stored table does not hold is unknown.  Settled with ``settle_moves``:
+    a hire is a new entity entering its cell, a leave moves its employee out
+    of every cell.
+    """
+    events = collapse_copies(t.staff_event, "seq")
+    known = t.employee.select(F.col("id").alias("employee_id"), F.lit(True).alias("_known"))
+    missing = (
+        F.col("name").isNull() | F.col("surname").isNull()
+        | F.col("patronymic").isNull() | F.col("is_full_time").isNull()
+    )
+    kind = F.col("kind")
+    ev = (
+        events.filter(kind.isin("hire", "move", "leave"))
+        .join(known, "employee_id", "left")
+        .join(_exists(t.subunit, "subunit_id", "_sub_ok"), "subunit_id", "left")
+        .join(_exists(t.job_position, "position_id", "_pos_ok"), "position_id", "left")
+        .withColumn("_required", (kind == "hire") & missing)
+        .withColumn(
+            "_reference",
+            F.when(kind == "hire", F.col("_sub_ok").isNull() | F.col("_pos_ok").isNull())
+            .when(kind == "move",
+                  (F.col("subunit_id").isNotNull() & F.col("_sub_ok").isNull())
+                  | (F.col("position_id").isNotNull() & F.col("_pos_ok").isNull()))
+            .otherwise(F.lit(False)),
+        )
+        .withColumn(
+            "_not_found",
+            (kind != "hire") & (F.col("employee_id").isNull() | F.col("_known").isNull()),
+        )
+    )
+    moves = ev.select(
+        F.col("seq").alias("_seq"),
+        F.when(kind == "hire", -F.col("seq")).otherwise(F.col("employee_id")).alias("_entity"),
+        F.when(kind == "leave", F.lit(None)).otherwise(_cell_key("subunit_id", "position_id")).alias("_new"),
+        F.when(kind == "leave", F.lit("gone")).otherwise(F.lit("present")).alias("_tag"),
+        "seq", "kind", "employee_id", *CELL, "_required", "_reference", "_not_found",
+    )
+    entities = t.employee.select(
+        F.col("id").alias("_entity"), _cell_key("subunit_id", "position_id").alias("_key0")
+    )
+    base = chart_cells(t.staffing_chart).select(
+        _cell_key("subunit_id", "position_id").alias("_key"),
+        F.col("occupied").alias("_base"),
+        F.col("quantity").alias("_qty"),
+        F.lit(True).alias("_charted"),
+    )
+    is_hire, is_move, is_leave = kind == "hire", kind == "move", kind == "leave"
+
+    def present() -> Column:
+        return ~F.col("_cur_tag").eqNullSafe(F.lit("gone"))
+
+    def hire_room() -> Column:
+        return F.col("_charted_new").isNotNull() & ((F.col("_qty_new") - F.col("_cnt_new")) > 0)
+
+    def seat_change() -> Column:
+        return (
+            F.col("_new").isNotNull()
+            & F.col("_charted_new").isNotNull()
+            & (F.col("_qty_new") >= F.col("_cnt_new"))
+        )
+
+    def old_ok() -> Column:
+        after = F.col("_cnt_cur") - 1
+        return F.col("_charted_cur").isNull() | (
+            (F.col("_qty_cur") > 0) & (after >= 0) & (after <= F.col("_qty_cur"))
+        )
+
+    def move_rows_ok() -> Column:
+        same = F.col("_cur").eqNullSafe(F.col("_new"))
+        new_final = F.when(same, F.col("_cnt_new")).otherwise(F.col("_cnt_new") + 1)
+        new_ok = (F.col("_qty_new") > 0) & (new_final >= 0) & (new_final <= F.col("_qty_new"))
+        return new_ok & (same | old_ok())
+
+    def decide() -> Column:
+        hire_ok = hire_room() & ~F.col("_required") & ~F.col("_reference")
+        move_ok = ~F.col("_not_found") & present() & ~F.col("_reference") & (
+            ~seat_change() | move_rows_ok()
+        )
+        leave_ok = ~F.col("_not_found") & present() & old_ok()
+        return F.when(is_hire, hire_ok).when(is_move, move_ok).otherwise(leave_ok)
+
+    def effects():
+        frees = F.col("_charted_cur").isNotNull() & (is_leave | (is_move & seat_change()))
+        takes = (is_hire) | (is_move & seat_change())
+        return [
+            (F.col("_cur"), F.when(frees, F.lit(-1)).otherwise(F.lit(0))),
+            (F.col("_new"), F.when(takes, F.lit(1)).otherwise(F.lit(0))),
+        ]
+
+    settled = settle_moves(moves, entities, base, decide, effects)
+    gone = F.col("_not_found") | ~present()
+    reason = (
+        F.when(F.col("_acc"), F.lit(None).cast("string"))
+        .when(is_hire, first_reason((~hire_room(), "no_vacancy"), (F.col("_required"), "required"),
+                                    (F.col("_reference"), "reference")))
+        .when(is_move, first_reason((gone, "not_found"), (F.col("_reference"), "reference"),
+                                    (F.lit(True), "check")))
+        .otherwise(first_reason((gone, "not_found"), (F.lit(True), "check")))
+    )
+    return settled.withColumn("accepted", F.col("_acc")).withColumn("reason", reason)
+
+
+def staff_event_rows(t: Tables) -> DataFrame:
+    verdicts = staff_event_verdicts(t)
+    hired = assign_ids(
+        verdicts.filter(F.col("accepted") & (F.col("kind") == "hire")).select("seq"),
+        ["seq"], highest_id(t.employee), out="_new_id",
+    )
+    return verdicts.join(hired, "seq", "left").select(
+        "seq", "kind",
+        F.coalesce("_new_id", "employee_id").alias("employee_id"),
+        *CELL, "accepted", "reason",
+    )
+
+
+# ---------------------------------------------------------------- jobs
+
+
+def apply_staff_events(spark: SparkSession, root: str) -> DataFrame:
+    """Verdicts on the whole staffing feed replayed against one evolving
+    employee table and chart; accepted hires carry their new ids."""
+    return staff_event_rows(Tables(spark, root))

@@ -263,3 +263,65 @@ def replay_occupancy(con):
                     reason = None
         out[seq] = reason
     return out
+
+
+def replay_staff_events(con):
+    """The whole feed, hires, moves and leaves, against one evolving state."""
+    cells = _chart(con)
+    staff = {i: (s, p) for i, s, p in con.execute(
+        "SELECT id, subunit_id, position_id FROM employee").fetchall()}
+    subunits = {r[0] for r in con.execute("SELECT id FROM subunit").fetchall()}
+    positions = {r[0] for r in con.execute("SELECT id FROM job_position").fetchall()}
+    top = con.execute("SELECT coalesce(max(id), 0) FROM employee").fetchall()[0][0]
+    stored = set(staff)
+    rows = con.execute(
+        "SELECT DISTINCT ON (seq) seq, kind, employee_id, name, surname, patronymic, subunit_id, "
+        "position_id, is_full_time FROM staff_event WHERE kind IN ('hire', 'move', 'leave') "
+        "ORDER BY seq").fetchall()
+    out = {}
+    for seq, kind, emp, name, surname, patronymic, sub, pos, full in rows:
+        if kind == "hire":
+            cell = cells.get((sub, pos)) if sub is not None and pos is not None else None
+            if cell is None or cell[0] - cell[1] <= 0:
+                out[seq] = ("no_vacancy", None)
+            elif None in (name, surname, patronymic, full):
+                out[seq] = ("required", None)
+            elif sub not in subunits or pos not in positions:
+                out[seq] = ("reference", None)
+            else:
+                cell[1] += 1
+                top += 1
+                out[seq] = (None, top)
+            continue
+        if emp is None or emp not in stored or emp not in staff:
+            out[seq] = ("not_found", emp)
+            continue
+        old = staff[emp]
+        old_cell = cells.get(old) if old[0] is not None and old[1] is not None else None
+        if kind == "leave":
+            if old_cell is not None and not _sound(old_cell[0], old_cell[1] - 1):
+                out[seq] = ("check", emp)
+                continue
+            if old_cell is not None:
+                old_cell[1] -= 1
+            del staff[emp]
+            out[seq] = (None, emp)
+            continue
+        if (sub is not None and sub not in subunits) or (pos is not None and pos not in positions):
+            out[seq] = ("reference", emp)
+            continue
+        new_cell = cells.get((sub, pos)) if sub is not None and pos is not None else None
+        if new_cell is not None and new_cell[0] >= new_cell[1]:
+            trial = {}
+            if old_cell is not None:
+                trial[old] = [old_cell[0], old_cell[1] - 1]
+            cur = trial.get((sub, pos), list(new_cell))
+            trial[(sub, pos)] = [cur[0], cur[1] + 1]
+            if not all(_sound(q, o) for q, o in trial.values()):
+                out[seq] = ("check", emp)
+                continue
+            for k, v in trial.items():
+                cells[k] = v
+        staff[emp] = (sub, pos)
+        out[seq] = (None, emp)
+    return out

@@ -51,3 +51,13 @@ def test_applied_hires_take_their_seats(spark):
     before = t.staffing_chart.agg({"occupied": "sum"}).first()[0]
     now = after["staffing_chart"].agg({"occupied": "sum"}).first()[0]
     assert now - before == accepted
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_whole_feed_equals_replay(spark, scale):
+    from tests.models import replay_staff_events
+
+    root = data_dir(scale)
+    want = replay_staff_events(duck_for(root))
+    got = {r.seq: (r.reason, r.employee_id) for r in staffing.apply_staff_events(spark, root).collect()}
+    assert got == want
