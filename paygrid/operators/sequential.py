@@ -21,8 +21,10 @@ on verdicts of events before ``i``, so after round ``r`` the first ``r``
 events are final and the fixed point -- which is unique -- is the answer a
 row-at-a-time replay gives.  In practice chains of dependent events are
 short and a few rounds suffice.  Every round touches only the events (and
-the keys and entities they name), is checkpointed to cut the lineage, and the
-loop raises instead of returning a wrong answer when ``max_rounds`` runs out.
+the keys and entities they name) and is checkpointed to the shared checkpoint
+folder: the next round refers to the previous one several times, so without
+cutting the lineage the plan would grow with every round.  The loop raises
+instead of returning a wrong answer when ``max_rounds`` runs out.
 """
 
 from __future__ import annotations
@@ -174,13 +176,13 @@ def settle_moves(
     for round_no in range(1, max_rounds + 1):
         state = _state(ev, base).withColumn("_next", F.coalesce(decide(), F.lit(False)))
         state = _checkpoint(state.withColumn("_eff_next", effect_array()))
-        changed = (
-            state.filter(
-                (F.col("_next") != F.col("_acc")) | ~F.col("_eff_next").eqNullSafe(F.col("_eff"))
-            )
-            .limit(1)
-            .count()
+        flips = state.filter(
+            (F.col("_next") != F.col("_acc")) | ~F.col("_eff_next").eqNullSafe(F.col("_eff"))
         )
+        if log.isEnabledFor(logging.DEBUG):
+            stats = flips.agg(F.count(F.lit(1)), F.min("_seq")).first()
+            log.debug("round %d: %d changed, first at %s", round_no, stats[0], stats[1])
+        changed = flips.limit(1).count()
         if changed == 0:
             log.info("settled after %d rounds", round_no)
             return state.drop("_acc", "_eff", "_eff_next").withColumnRenamed("_next", "_acc")
