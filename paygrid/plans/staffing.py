@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from paygrid.functions.columns import utc_hour_start
 from paygrid.operators.keys import assign_ids, collapse_copies, count_before, first_reason, lowest_per_key
+from paygrid.operators.blocks import BLOCK_EVENTS, counter_totals, encode_key, settle_in_blocks
 from paygrid.operators.sequential import settle_moves
 from paygrid.sources.tables import Tables
 
@@ -216,7 +217,56 @@ def _cell_key(sub: str, pos: str) -> Column:
     )
 
 
-def transfer_verdicts(t: Tables) -> DataFrame:
+def _sound(qty, occupied) -> bool:
+    """A chart row obeys quantity > 0 and 0 <= occupied <= quantity."""
+    return qty is not None and qty > 0 and 0 <= occupied <= qty
+
+
+def move_seats(cur, new, counter, extra):
+    """Seat effects of moving from cell ``cur`` to cell ``new``.
+
+    Returns ``(changes_seats, ok, effects)``: seats change only when the new
+    cell is charted and its quantity is at least its occupied; the old row
+    (when charted) loses one seat and the new row gains one, and both
+    changed rows must stay sound.
+    """
+    if new is None or extra(new, "_charted") is None:
+        return False, True, []
+    qty_new, occ_new = extra(new, "_qty"), counter(new)
+    if qty_new < occ_new:
+        return False, True, []
+    if cur == new:
+        return True, _sound(qty_new, occ_new), [(new, 1), (cur, -1)]
+    ok = _sound(qty_new, occ_new + 1)
+    effects = [(new, 1)]
+    if cur is not None and extra(cur, "_charted") is not None:
+        ok = ok and _sound(extra(cur, "_qty"), counter(cur) - 1)
+        effects.append((cur, -1))
+    return True, ok, effects
+
+
+def transfer_step(r, cur, tag, counter, extra):
+    """One move judged against the current chart (see module docstring)."""
+    if r["_not_found"]:
+        return False, "not_found", [], None
+    if r["_reference"]:
+        return False, "reference", [], None
+    _, ok, effects = move_seats(cur, r["_nk"], counter, extra)
+    if not ok:
+        return False, "check", [], None
+    return True, None, effects, "present"
+
+
+def _seat_base(t: Tables) -> DataFrame:
+    return chart_cells(t.staffing_chart).select(
+        _cell_key("subunit_id", "position_id").alias("_key"),
+        F.col("occupied").alias("_base"),
+        F.col("quantity").alias("_qty"),
+        F.lit(True).alias("_charted"),
+    )
+
+
+def transfer_verdicts(t: Tables, block_events: int = BLOCK_EVENTS) -> DataFrame:
     moves = events_of(t.staff_event, "move").select("seq", "employee_id", *CELL)
     known = t.employee.select(F.col("id").alias("employee_id"), F.lit(True).alias("_known"))
     moves = (
@@ -239,51 +289,8 @@ def transfer_verdicts(t: Tables) -> DataFrame:
     entities = t.employee.select(
         F.col("id").alias("_entity"), _cell_key("subunit_id", "position_id").alias("_key0")
     )
-    base = chart_cells(t.staffing_chart).select(
-        _cell_key("subunit_id", "position_id").alias("_key"),
-        F.col("occupied").alias("_base"),
-        F.col("quantity").alias("_qty"),
-        F.lit(True).alias("_charted"),
-    )
-
-    def seat_change() -> Column:
-        return (
-            F.col("_new").isNotNull()
-            & F.col("_charted_new").isNotNull()
-            & (F.col("_qty_new") >= F.col("_cnt_new"))
-        )
-
-    def old_changes() -> Column:
-        return F.col("_charted_cur").isNotNull() & ~F.col("_cur").eqNullSafe(F.col("_new"))
-
-    def rows_ok() -> Column:
-        same = F.col("_cur").eqNullSafe(F.col("_new"))
-        new_final = F.when(same, F.col("_cnt_new")).otherwise(F.col("_cnt_new") + 1)
-        new_ok = (F.col("_qty_new") > 0) & (new_final >= 0) & (new_final <= F.col("_qty_new"))
-        old_final = F.col("_cnt_cur") - 1
-        old_ok = (F.col("_qty_cur") > 0) & (old_final >= 0) & (old_final <= F.col("_qty_cur"))
-        return new_ok & (~old_changes() | old_ok)
-
-    def decide() -> Column:
-        static_ok = ~F.col("_not_found") & ~F.col("_reference")
-        return static_ok & (~seat_change() | rows_ok())
-
-    def effects():
-        moving = seat_change()
-        return [
-            (F.col("_cur"), F.when(moving & F.col("_charted_cur").isNotNull(), F.lit(-1)).otherwise(F.lit(0))),
-            (F.col("_new"), F.when(moving, F.lit(1)).otherwise(F.lit(0))),
-        ]
-
-    settled = settle_moves(events, entities, base, decide, effects)
-    reason = first_reason(
-        (F.col("_not_found"), "not_found"),
-        (F.col("_reference"), "reference"),
-        (~F.col("_acc"), "check"),
-    )
-    return settled.withColumn("reason", reason).withColumn("accepted", F.col("_acc")).withColumn(
-        "_moved_seat", F.col("_acc") & seat_change()
-    )
+    settled = settle_in_blocks(events, entities, _seat_base(t), transfer_step, block_events)
+    return settled.withColumn("accepted", F.col("_acc")).withColumn("reason", F.col("_reason"))
 
 
 def transfer_rows(t: Tables) -> DataFrame:
@@ -292,29 +299,35 @@ def transfer_rows(t: Tables) -> DataFrame:
 
 def apply_transfers(t: Tables) -> dict[str, DataFrame]:
     """Employee and chart tables after the accepted moves."""
-    v = transfer_verdicts(t).filter("accepted")
-    last = v.groupBy("employee_id").agg(
+    v = transfer_verdicts(t)
+    return {
+        "employee": _apply_last_cells(t, v.filter("accepted")),
+        "staffing_chart": _apply_seat_changes(t, v),
+    }
+
+
+def _apply_last_cells(t: Tables, accepted_moves: DataFrame) -> DataFrame:
+    last = accepted_moves.groupBy("employee_id").agg(
         F.max_by(F.struct(*CELL), "seq").alias("_cell")
     ).select(F.col("employee_id").alias("id"), "_cell")
-    employee = t.employee.join(last, "id", "left").select(
+    return t.employee.join(last, "id", "left").select(
         "id", "name", "surname", "patronymic",
         F.when(F.col("_cell").isNotNull(), F.col("_cell.subunit_id")).otherwise(F.col("subunit_id")).alias("subunit_id"),
         F.when(F.col("_cell").isNotNull(), F.col("_cell.position_id")).otherwise(F.col("position_id")).alias("position_id"),
         "is_full_time",
     )
-    deltas = v.filter("_moved_seat").select(
-        F.explode(F.array(
-            F.struct(F.col("_cur").alias("k"), F.when(F.col("_charted_cur").isNotNull(), F.lit(-1)).otherwise(F.lit(0)).alias("d")),
-            F.struct(F.col("_new").alias("k"), F.lit(1).alias("d")),
-        )).alias("x")
-    ).select(F.col("x.k.s").alias("subunit_id"), F.col("x.k.p").alias("position_id"), F.col("x.d").alias("d"))
-    per_cell = deltas.filter(F.col("subunit_id").isNotNull()).groupBy(*CELL).agg(F.sum("d").alias("_delta"))
-    rows = chart_cells(t.staffing_chart).select("id", *CELL)
-    change = rows.join(per_cell, CELL).select("id", "_delta")
-    chart = t.staffing_chart.join(change, "id", "left").withColumn(
+
+
+def _apply_seat_changes(t: Tables, settled: DataFrame) -> DataFrame:
+    """The chart with each lowest-id cell row's occupied moved by the net
+    seat changes of the accepted events."""
+    rows = chart_cells(t.staffing_chart).select(
+        "id", encode_key(_cell_key("subunit_id", "position_id")).alias("_k")
+    )
+    change = rows.join(counter_totals(settled), "_k").select("id", "_delta")
+    return t.staffing_chart.join(change, "id", "left").withColumn(
         "occupied", (F.col("occupied") + F.coalesce("_delta", F.lit(0))).cast("int")
     ).drop("_delta")
-    return {"employee": employee, "staffing_chart": chart}
 
 
 # ---------------------------------------------------------------- jobs

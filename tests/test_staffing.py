@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from paygrid.plans import staffing
 from paygrid.sources.tables import Tables
@@ -61,3 +62,24 @@ def test_whole_feed_equals_replay(spark, scale):
     want = replay_staff_events(duck_for(root))
     got = {r.seq: (r.reason, r.employee_id) for r in staffing.apply_staff_events(spark, root).collect()}
     assert got == want
+
+
+def test_applied_transfers_match_replayed_chart(spark):
+    root = data_dir("sf0.01")
+    t = Tables(spark, root)
+    after = staffing.apply_transfers(t)
+    moved = staffing.transfer_employees(spark, root).filter("accepted")
+    assert after["employee"].count() == t.employee.count()
+    last = {r.employee_id: (r.subunit_id, r.position_id) for r in
+            moved.orderBy("seq").collect()}
+    for r in after["employee"].filter(F.col("id").isin(list(last))).collect():
+        assert (r.subunit_id, r.position_id) == last[r.id]
+
+
+@pytest.mark.parametrize("block_events", [7, 60])
+def test_transfers_in_small_blocks_equal_replay(spark, block_events):
+    root = data_dir("sf0.01")
+    want = replay_transfers(duck_for(root))
+    got = {r.seq: r.reason
+           for r in staffing.transfer_verdicts(Tables(spark, root), block_events).collect()}
+    assert got == want
