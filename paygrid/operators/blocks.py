@@ -39,16 +39,34 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paygrid.operators.keys import assign_ids
-from paygrid.operators.sequential import NotSettled, _checkpoint
 
 log = logging.getLogger(__name__)
 
+
+class NotSettled(RuntimeError):
+    """The verdicts still changed after the allowed number of rounds."""
+
+
+def _checkpoint(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+
+    The next round refers to this one several times, so without cutting
+    the lineage the plan would grow with every round.
+    """
+    from paygrid.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
 # Events replayed by one task in one round.
 BLOCK_EVENTS = 50_000
 DEFAULT_MAX_ROUNDS = 200
 
 EFFECT_TYPE = "array<struct<k:string,d:bigint>>"
-VERDICT_SCHEMA = f"_seq long, _acc boolean, _reason string, _eff {EFFECT_TYPE}, _tag_after string"
+VERDICT_SCHEMA = (
+    f"_seq long, _acc boolean, _reason string, _eff {EFFECT_TYPE}, _tag_after string, "
+    "_cur_key string"
+)
 
 # step(event, current key, current tag, counter(key), extra(key, name))
 #   -> (accepted, reason, [(key, delta), ...], tag left on the entity)
@@ -88,7 +106,7 @@ def _replay_with(step: Step, extra_names: Sequence[str]):
         }
         ent_key: dict = {}
         ent_tag: dict = {}
-        out_seq, out_acc, out_reason, out_eff, out_tag = [], [], [], [], []
+        out_seq, out_acc, out_reason, out_eff, out_tag, out_cur = [], [], [], [], [], []
 
         def counter(k):
             return counts.get(k, 0)
@@ -117,9 +135,10 @@ def _replay_with(step: Step, extra_names: Sequence[str]):
             out_reason.append(reason)
             out_eff.append(kept)
             out_tag.append(tag_after if accepted else None)
+            out_cur.append(cur)
         return pd.DataFrame({
             "_seq": out_seq, "_acc": out_acc, "_reason": out_reason,
-            "_eff": out_eff, "_tag_after": out_tag,
+            "_eff": out_eff, "_tag_after": out_tag, "_cur_key": out_cur,
         })
 
     return replay
@@ -143,8 +162,9 @@ def settle_in_blocks(
     ``step``     -- judges one event given its entity's current key and tag
                     and the counters; keys are passed as canonical strings.
 
-    Returns the events with ``_acc``, ``_reason`` and ``_eff`` (the counter
-    changes of accepted events, keyed by ``encode_key``).
+    Returns the events with ``_acc``, ``_reason``, ``_eff`` (the counter
+    changes of accepted events) and ``_cur_key`` (the entity's key just
+    before the event), keys encoded by ``encode_key``.
     """
     spark = events.sparkSession
     extra_names = [c for c in base.columns if c not in ("_key", "_base")]
@@ -252,5 +272,7 @@ def settle_in_blocks(
         verdicts = fresh
         if changed == 0:
             log.info("settled in blocks after %d rounds", round_no)
-            return events.join(verdicts.select("_seq", "_acc", "_reason", "_eff"), "_seq")
+            return events.join(
+                verdicts.select("_seq", "_acc", "_reason", "_eff", "_cur_key"), "_seq"
+            )
     raise NotSettled(f"verdicts still changing after {max_rounds} rounds")

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paygrid.operators.sequential import settle_moves
+from paygrid.operators.blocks import BLOCK_EVENTS, settle_in_blocks
 from paygrid.sources.tables import Tables
 
 LEDGER_COLUMNS = [
@@ -127,14 +127,14 @@ def read_ledger(spark: SparkSession, out: str, subunit_id: int) -> DataFrame:
 # ------------------------------------------------------- subunit changes
 
 
-def settle_subunit_changes(t: Tables) -> DataFrame:
+def settle_subunit_changes(t: Tables, block_events: int = BLOCK_EVENTS) -> DataFrame:
     """Subunit changes in seq order with their verdicts.
 
     A change naming no live subunit is void.  A retirement of a live
     subunit always applies.  A rename applies unless another live subunit
     holds exactly the new name at that moment -- which depends on earlier
     renames and retirements of other subunits, so the verdicts are settled
-    by ``settle_moves`` with subunit names as keys.
+    block by block (``operators.blocks``) with subunit names as keys.
     """
     changes = t.subunit_change.dropDuplicates(["seq"])
     retired = (
@@ -161,16 +161,25 @@ def settle_subunit_changes(t: Tables) -> DataFrame:
     entities = t.subunit.select(F.col("id").alias("_entity"), F.col("name").alias("_key0"))
     base = t.subunit.groupBy(F.col("name").alias("_key")).agg(F.count(F.lit(1)).alias("_base"))
 
-    def decide() -> Column:
-        self_holds = F.col("_cur").eqNullSafe(F.col("_new")).cast("long")
-        free = F.col("_new").isNull() | ((F.col("_cnt_new") - self_holds) <= 0)
-        return F.col("_live") & ((F.col("kind") == "retire") | ((F.col("kind") == "rename") & free))
+    settled = settle_in_blocks(events, entities, base, subunit_change_step, block_events)
+    return settled.withColumn("applied", F.col("_acc")).withColumn(
+        "old_name", F.get_json_object("_cur_key", "$.k")
+    )
 
-    def effects():
-        return [(F.col("_cur"), F.lit(-1)), (F.col("_new"), F.lit(1))]
 
-    settled = settle_moves(events, entities, base, decide, effects)
-    return settled.withColumn("applied", F.col("_acc")).withColumnRenamed("_cur", "old_name")
+def subunit_change_step(r, cur, tag, counter, extra):
+    """One change: void unless the subunit is live; a rename is refused while
+    another live subunit holds the new name."""
+    if not r["_live"]:
+        return False, None, [], None
+    if r["kind"] == "retire":
+        return True, None, [(cur, -1)], "gone"
+    if r["kind"] != "rename":
+        return False, None, [], None
+    new = r["_nk"]
+    if new is not None and counter(new) - (1 if cur == new else 0) > 0:
+        return False, "name_in_use", [], None
+    return True, None, [(cur, -1), (new, 1)], None
 
 
 def entitlement_change_rows(settled: DataFrame) -> DataFrame:

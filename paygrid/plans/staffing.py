@@ -12,7 +12,7 @@ position pair); a cell listed twice is represented by its lowest-id row.
   ``check``.  Only an employee's first leave can be accepted.
 * Transfers free one seat and take another, possibly in different cells, so
   a refusal in one cell can keep a seat taken in another; they are settled
-  by the fixed-point operator in ``operators.sequential``.
+  block by block by ``operators.blocks``.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from paygrid.functions.columns import utc_hour_start
 from paygrid.operators.keys import assign_ids, collapse_copies, count_before, first_reason, lowest_per_key
 from paygrid.operators.blocks import BLOCK_EVENTS, counter_totals, encode_key, settle_in_blocks
-from paygrid.operators.sequential import settle_moves
 from paygrid.sources.tables import Tables
 
 CELL = ["subunit_id", "position_id"]
@@ -356,7 +355,7 @@ def transfer_employees(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------ the whole feed
 
 
-def staff_event_verdicts(t: Tables) -> DataFrame:
+def staff_event_verdicts(t: Tables, block_events: int = BLOCK_EVENTS) -> DataFrame:
     """Hires, moves and leaves interleaved in seq order against one evolving
     employee table and seat chart.
 
@@ -364,9 +363,9 @@ def staff_event_verdicts(t: Tables) -> DataFrame:
     ``_leave_verdicts`` and ``transfer_verdicts``), but all of them see the
     seats taken and freed by every earlier accepted event, and a leaver can
     no longer move or leave.  Employees are the stored ones; an id the
-    stored table does not hold is unknown.  Settled with ``settle_moves``:
-    a hire is a new entity entering its cell, a leave moves its employee out
-    of every cell.
+    stored table does not hold is unknown.  Settled block by block
+    (``operators.blocks``): a hire is a new entity entering its cell, a leave
+    takes its employee out of every cell.
     """
     events = collapse_copies(t.staff_event, "seq")
     known = t.employee.select(F.col("id").alias("employee_id"), F.lit(True).alias("_known"))
@@ -398,72 +397,41 @@ def staff_event_verdicts(t: Tables) -> DataFrame:
         F.col("seq").alias("_seq"),
         F.when(kind == "hire", -F.col("seq")).otherwise(F.col("employee_id")).alias("_entity"),
         F.when(kind == "leave", F.lit(None)).otherwise(_cell_key("subunit_id", "position_id")).alias("_new"),
-        F.when(kind == "leave", F.lit("gone")).otherwise(F.lit("present")).alias("_tag"),
         "seq", "kind", "employee_id", *CELL, "_required", "_reference", "_not_found",
     )
     entities = t.employee.select(
         F.col("id").alias("_entity"), _cell_key("subunit_id", "position_id").alias("_key0")
     )
-    base = chart_cells(t.staffing_chart).select(
-        _cell_key("subunit_id", "position_id").alias("_key"),
-        F.col("occupied").alias("_base"),
-        F.col("quantity").alias("_qty"),
-        F.lit(True).alias("_charted"),
-    )
-    is_hire, is_move, is_leave = kind == "hire", kind == "move", kind == "leave"
-
-    def present() -> Column:
-        return ~F.col("_cur_tag").eqNullSafe(F.lit("gone"))
-
-    def hire_room() -> Column:
-        return F.col("_charted_new").isNotNull() & ((F.col("_qty_new") - F.col("_cnt_new")) > 0)
-
-    def seat_change() -> Column:
-        return (
-            F.col("_new").isNotNull()
-            & F.col("_charted_new").isNotNull()
-            & (F.col("_qty_new") >= F.col("_cnt_new"))
-        )
-
-    def old_ok() -> Column:
-        after = F.col("_cnt_cur") - 1
-        return F.col("_charted_cur").isNull() | (
-            (F.col("_qty_cur") > 0) & (after >= 0) & (after <= F.col("_qty_cur"))
-        )
+    settled = settle_in_blocks(moves, entities, _seat_base(t), staff_event_step, block_events)
+    return settled.withColumn("accepted", F.col("_acc")).withColumn("reason", F.col("_reason"))
 
-    def move_rows_ok() -> Column:
-        same = F.col("_cur").eqNullSafe(F.col("_new"))
-        new_final = F.when(same, F.col("_cnt_new")).otherwise(F.col("_cnt_new") + 1)
-        new_ok = (F.col("_qty_new") > 0) & (new_final >= 0) & (new_final <= F.col("_qty_new"))
-        return new_ok & (same | old_ok())
 
-    def decide() -> Column:
-        hire_ok = hire_room() & ~F.col("_required") & ~F.col("_reference")
-        move_ok = ~F.col("_not_found") & present() & ~F.col("_reference") & (
-            ~seat_change() | move_rows_ok()
-        )
-        leave_ok = ~F.col("_not_found") & present() & old_ok()
-        return F.when(is_hire, hire_ok).when(is_move, move_ok).otherwise(leave_ok)
-
-    def effects():
-        frees = F.col("_charted_cur").isNotNull() & (is_leave | (is_move & seat_change()))
-        takes = (is_hire) | (is_move & seat_change())
-        return [
-            (F.col("_cur"), F.when(frees, F.lit(-1)).otherwise(F.lit(0))),
-            (F.col("_new"), F.when(takes, F.lit(1)).otherwise(F.lit(0))),
-        ]
-
-    settled = settle_moves(moves, entities, base, decide, effects)
-    gone = F.col("_not_found") | ~present()
-    reason = (
-        F.when(F.col("_acc"), F.lit(None).cast("string"))
-        .when(is_hire, first_reason((~hire_room(), "no_vacancy"), (F.col("_required"), "required"),
-                                    (F.col("_reference"), "reference")))
-        .when(is_move, first_reason((gone, "not_found"), (F.col("_reference"), "reference"),
-                                    (F.lit(True), "check")))
-        .otherwise(first_reason((gone, "not_found"), (F.lit(True), "check")))
-    )
-    return settled.withColumn("accepted", F.col("_acc")).withColumn("reason", reason)
+def staff_event_step(r, cur, tag, counter, extra):
+    """One hire, move or leave judged against the evolving table and chart."""
+    kind = r["kind"]
+    if kind == "hire":
+        new = r["_nk"]
+        if new is None or extra(new, "_charted") is None or extra(new, "_qty") - counter(new) <= 0:
+            return False, "no_vacancy", [], None
+        if r["_required"]:
+            return False, "required", [], None
+        if r["_reference"]:
+            return False, "reference", [], None
+        return True, None, [(new, 1)], "present"
+    if r["_not_found"] or tag == "gone":
+        return False, "not_found", [], None
+    if kind == "leave":
+        if cur is not None and extra(cur, "_charted") is not None:
+            if not _sound(extra(cur, "_qty"), counter(cur) - 1):
+                return False, "check", [], None
+            return True, None, [(cur, -1)], "gone"
+        return True, None, [], "gone"
+    if r["_reference"]:
+        return False, "reference", [], None
+    _, ok, effects = move_seats(cur, r["_nk"], counter, extra)
+    if not ok:
+        return False, "check", [], None
+    return True, None, effects, "present"
 
 
 def staff_event_rows(t: Tables) -> DataFrame:

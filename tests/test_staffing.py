@@ -83,3 +83,13 @@ def test_transfers_in_small_blocks_equal_replay(spark, block_events):
     got = {r.seq: r.reason
            for r in staffing.transfer_verdicts(Tables(spark, root), block_events).collect()}
     assert got == want
+
+
+def test_whole_feed_in_small_blocks_equals_replay(spark):
+    from tests.models import replay_staff_events
+
+    root = data_dir("sf0.01")
+    want = replay_staff_events(duck_for(root))
+    got = {r.seq: r.reason for r in
+           staffing.staff_event_verdicts(Tables(spark, root), block_events=50).collect()}
+    assert got == {k: v[0] for k, v in want.items()}
