@@ -42,26 +42,26 @@ def lowest_per_key(
 ) -> DataFrame:
     """For each key without NULLs keep only the row with the lowest ``order``.
 
-    Implemented as ``min(struct(order, ...))`` per key: a hash aggregate
-    with map-side partial aggregation, so identical copies collapse for free
-    and a hot key is reduced before it is shuffled.  Rows whose key holds a
-    NULL are exempt from the key; they are kept (one per ``order`` value)
-    unless ``keep_null_keys`` is false.
+    One hash aggregate: ``min(order)`` and ``min_by(column, order)`` per key,
+    with map-side partial aggregation, so identical copies collapse in the
+    same pass and a hot key is reduced before it is shuffled.  Rows whose key
+    holds a NULL are exempt from the key; they are kept, one per ``order``
+    value (they group by their own ``order``), unless ``keep_null_keys`` is
+    false.
     """
     keys = list(keys)
     others = [c for c in df.columns if c not in keys and c != order]
     has_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    winners = (
-        df.filter(~has_null)
-        .groupBy(*keys)
-        .agg(F.min(F.struct(order, *others)).alias("_w"))
-        .select(*keys, *[F.col(f"_w.{c}").alias(c) for c in [order, *others]])
+    rows = df if keep_null_keys else df.filter(~has_null)
+    exempt = F.when(has_null, F.col(order)) if keep_null_keys else F.lit(None)
+    return (
+        rows.groupBy(*keys, exempt.alias("_exempt"))
+        .agg(
+            F.min(order).alias(order),
+            *[F.min_by(c, order).alias(c) for c in others],
+        )
         .select(*df.columns)
     )
-    if not keep_null_keys:
-        return winners
-    exempt = df.filter(has_null).dropDuplicates([order])
-    return winners.unionByName(exempt)
 
 
 def first_reason(*checks: tuple[Column, str]) -> Column:

@@ -29,7 +29,7 @@ APPROX_HEADCOUNT_RSD = 0.01
 
 
 def _dated_valid(t: Tables) -> DataFrame:
-    return valid_cards(distinct_cards(t.employee_card), t.employee, dated_only=True)
+    return valid_cards(t.employee_card, t.employee, dated_only=True)
 
 
 def overtime_by_month_rows(t: Tables) -> DataFrame:
@@ -59,7 +59,7 @@ def top_overtime_rows(t: Tables, k: int = TOP_OVERTIME_PLACES) -> DataFrame:
 
 
 def leave_balance_rows(t: Tables) -> DataFrame:
-    leave = first_card_per_day(distinct_cards(t.employee_card), t.employee).filter(
+    leave = first_card_per_day(t.employee_card, t.employee).filter(
         F.col("hours_worked") == 0
     )
     taken = leave.groupBy("employee_id", F.year("date").alias("leave_year")).agg(

@@ -32,7 +32,11 @@ def cards_of_existing(cards: DataFrame, employee: DataFrame) -> DataFrame:
 def valid_cards(
     cards: DataFrame, employee: DataFrame, dated_only: bool = False
 ) -> DataFrame:
-    """Cards that count for pay and attendance (see module docstring)."""
+    """Cards that count for pay and attendance (see module docstring).
+
+    Exported copies need no separate pass: they collapse in the lowest-id
+    aggregate, which groups undated cards by their own id.
+    """
     kept = cards.filter(hours_in_range("hours_worked"))
     if dated_only:
         kept = kept.filter(F.col("date").isNotNull())

@@ -71,7 +71,7 @@ def card_summary(t: Tables, as_of: dt.date) -> DataFrame:
     """Per employee with any counting card: the cards, hours and paid hours
     of ``as_of``'s month (0 without cards that month, NULL paid hours when
     one of them has unknown hours)."""
-    cards = valid_cards(distinct_cards(t.employee_card), t.employee)
+    cards = valid_cards(t.employee_card, t.employee)
     in_month = F.coalesce(month_start("date") == F.lit(as_of.replace(day=1)), F.lit(False))
     return cards.groupBy("employee_id").agg(*_month_aggregates(in_month))
 
@@ -81,7 +81,7 @@ def monthly_card_summary(
 ) -> DataFrame:
     """Per employee and month_start: cards, worked hours and paid hours of
     the dated counting cards, optionally only for the given months."""
-    cards = valid_cards(distinct_cards(t.employee_card), t.employee, dated_only=True)
+    cards = valid_cards(t.employee_card, t.employee, dated_only=True)
     cards = cards.withColumn("month_start", month_start("date"))
     if months is not None:
         cards = cards.filter(F.col("month_start").isin([m.replace(day=1) for m in months]))
@@ -148,7 +148,7 @@ def backfill_rows(
             [], "employee_id bigint, date date, salary double"
         )
     holders = (
-        valid_cards(distinct_cards(t.employee_card), t.employee)
+        valid_cards(t.employee_card, t.employee)
         .select("employee_id")
         .distinct()
     )
@@ -176,7 +176,7 @@ def backfill_rows(
 def candidate_rows(t: Tables, as_of: str | dt.date) -> DataFrame:
     as_of = to_date(as_of)
     holders = (
-        valid_cards(distinct_cards(t.employee_card), t.employee)
+        valid_cards(t.employee_card, t.employee)
         .select("employee_id")
         .distinct()
     )
