@@ -69,3 +69,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared checkpoint folder for intermediate tables."""
     return os.path.join(checkpoint_root(spark), *parts)
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and read it back.
+
+    Used where a plan would otherwise recompute the same expensive input in
+    several branches; unlike a cache, the written copy survives the loss of
+    the executors that computed it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
