@@ -498,3 +498,57 @@ SELECT employee_id, date, salary,
        salary - lag(salary) OVER (PARTITION BY employee_id ORDER BY date) AS salary_change
 FROM checks
 """
+
+
+# -------------------------------------------------------------- writers
+
+
+def paycheck_table(spark: SparkSession, root: str, paycheck_path: str) -> DataFrame:
+    """The paycheck table being extended at ``paycheck_path``; the first call
+    seeds it with a copy of the stored paychecks below ``root``."""
+    from paygrid.sources.tables import load_table, read_parquet_or_none
+
+    current = read_parquet_or_none(spark, paycheck_path)
+    if current is None:
+        load_table(spark, root, "paycheck").write.mode("errorifexists").parquet(paycheck_path)
+        current = spark.read.parquet(paycheck_path)
+    return current
+
+
+def run_month_end_payroll(
+    spark: SparkSession, root: str, paycheck_path: str, as_of: str | dt.date = DEFAULT_PAY_DATE
+) -> DataFrame:
+    """Run payroll for ``as_of`` and append the new paychecks.
+
+    Candidates are judged against the paycheck table at ``paycheck_path``,
+    so a rerun after the append -- or a restart after a stop -- writes no
+    second paycheck.  New ids follow the highest one held, in employee
+    order.  The rows are materialised before the append, so the append does
+    not read the table it writes.
+    """
+    from paygrid.session import materialize
+    from paygrid.sources.sinks import append_with_ids
+
+    as_of = require_month_end(as_of)
+    current = paycheck_table(spark, root, paycheck_path)
+    rows = materialize(payroll_rows(Tables(spark, root).override(paycheck=current), as_of))
+    return append_with_ids(rows, current, paycheck_path, ["employee_id"])
+
+
+def run_payroll_backfill(
+    spark: SparkSession,
+    root: str,
+    paycheck_path: str,
+    first: str | dt.date = DEFAULT_BACKFILL[0],
+    last: str | dt.date = DEFAULT_BACKFILL[1],
+) -> list[dt.date]:
+    """Append each month end's paychecks in turn, oldest first.
+
+    A month already written emits nothing, so rerunning after a stop resumes
+    from the first month not yet written.
+    """
+    done = []
+    for month_end in month_ends(first, last):
+        run_month_end_payroll(spark, root, paycheck_path, month_end)
+        done.append(month_end)
+    return done

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from paygrid.functions.columns import utc_hour_start
 from paygrid.operators.keys import assign_ids, collapse_copies, count_before, first_reason, lowest_per_key
 from paygrid.operators.blocks import BLOCK_EVENTS, counter_totals, encode_key, settle_in_blocks
+from paygrid.sources.sinks import highest_id
 from paygrid.sources.tables import Tables
 
 CELL = ["subunit_id", "position_id"]
@@ -83,11 +84,6 @@ def hire_verdicts(t: Tables) -> DataFrame:
     return judged.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
 
 
-def highest_id(df: DataFrame) -> int:
-    """The largest id stored (0 when empty): one small aggregate."""
-    return df.agg(F.max("id")).first()[0] or 0
-
-
 def admitted_hire_rows(t: Tables) -> DataFrame:
     verdicts = hire_verdicts(t)
     accepted = verdicts.filter("accepted").select("seq")
@@ -454,3 +450,13 @@ def apply_staff_events(spark: SparkSession, root: str) -> DataFrame:
     """Verdicts on the whole staffing feed replayed against one evolving
     employee table and chart; accepted hires carry their new ids."""
     return staff_event_rows(Tables(spark, root))
+
+
+def write_staffing_changes(spark: SparkSession, root: str, out: str, kind: str) -> dict[str, str]:
+    """Apply one kind of staffing event (``hire``, ``leave`` or ``move``)
+    and write every changed table below ``out``."""
+    from paygrid.sources.sinks import replace_tables
+
+    t = Tables(spark, root)
+    apply = {"hire": apply_hires, "leave": apply_leaves, "move": apply_transfers}[kind]
+    return replace_tables(apply(t), out)

@@ -74,6 +74,16 @@ def load_table(
     return conform(spark.read.parquet(table_path(root, name)), spec, strict)
 
 
+def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """Read a Parquet table that may not have been written yet."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 class Tables:
     """Lazily loaded tables below one folder, cached per name."""
 

@@ -31,3 +31,22 @@ def test_matches_reference_sql(spark, scale, job, sql):
 def test_refuses_a_day_that_is_not_a_month_end(spark):
     with pytest.raises(ValueError):
         payroll.month_end_payroll(spark, data_dir("sf0.001"), dt.date(2024, 4, 29))
+
+
+def test_payroll_appends_once_and_backfill_resumes(spark, tmp_path):
+    root = data_dir("sf0.001")
+    path = str(tmp_path / "paycheck")
+    stored = spark.read.parquet(f"{root}/paycheck.parquet")
+    first = payroll.run_month_end_payroll(spark, root, path, "2024-04-30").count()
+    assert first == payroll.month_end_payroll(spark, root, "2024-04-30").count() > 0
+    assert payroll.run_month_end_payroll(spark, root, path, "2024-04-30").count() == 0
+    table = spark.read.parquet(path)
+    assert table.count() == stored.count() + first
+    assert table.select("id").distinct().count() == table.count()
+    payroll.run_payroll_backfill(spark, root, path)
+    payroll.run_payroll_backfill(spark, root, path)
+    months = {r.date: r.n for r in table.sparkSession.read.parquet(path)
+              .groupBy("date").count().withColumnRenamed("count", "n").collect()}
+    backfill = payroll.payroll_backfill(spark, root).groupBy("date").count().collect()
+    for r in backfill:
+        assert months[r.date] - stored.filter(stored.date == r.date).count() == r["count"]

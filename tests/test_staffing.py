@@ -93,3 +93,19 @@ def test_whole_feed_in_small_blocks_equals_replay(spark):
     got = {r.seq: r.reason for r in
            staffing.staff_event_verdicts(Tables(spark, root), block_events=50).collect()}
     assert got == {k: v[0] for k, v in want.items()}
+
+
+def test_leaves_applied_to_every_table(spark, tmp_path):
+    root = data_dir("sf0.01")
+    t = Tables(spark, root)
+    paths = staffing.write_staffing_changes(spark, root, str(tmp_path), "leave")
+    gone = {r.employee_id for r in staffing.terminate_employees(spark, root).filter("accepted").collect()}
+    employee = spark.read.parquet(paths["employee"])
+    assert employee.count() == t.employee.count() - len(gone)
+    cards = spark.read.parquet(paths["employee_card"])
+    assert cards.filter(F.col("employee_id").isin(list(gone))).count() == 0
+    checks = spark.read.parquet(paths["paycheck"])
+    assert checks.count() == t.paycheck.count()
+    assert checks.filter(F.col("employee_id").isin(list(gone))).count() == 0
+    chart = spark.read.parquet(paths["staffing_chart"])
+    assert chart.count() == t.staffing_chart.count()
