@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paygrid.functions.columns import utc_hour_start
+from paygrid.functions.columns import arrival_bucket
 from paygrid.operators.keys import assign_ids, collapse_copies, count_before, first_reason, lowest_per_key
 from paygrid.operators.blocks import BLOCK_EVENTS, counter_totals, encode_key, settle_in_blocks
 from paygrid.sources.sinks import highest_id
@@ -70,7 +70,7 @@ def hire_verdicts(t: Tables) -> DataFrame:
     ).withColumn("_eligible", charted & ~F.col("_required") & ~F.col("_reference"))
     counted = count_before(
         judged.filter(charted), CELL, "seq", F.col("_eligible"), "_before",
-        bucket=utc_hour_start("arrived_at"),
+        bucket=arrival_bucket("arrived_at"),
     )
     uncharted = judged.filter(~charted).withColumn("_before", F.lit(0).cast("long"))
     judged = counted.unionByName(uncharted)
@@ -166,7 +166,7 @@ def leave_verdicts_first(t: Tables) -> DataFrame:
     is_first = F.col("seq") == F.col("_first")
     counted = count_before(
         judged.filter(seated), ["_sub", "_pos"], "seq", is_first, "_freed_before",
-        bucket=utc_hour_start("arrived_at"),
+        bucket=arrival_bucket("arrived_at"),
     )
     rest = judged.filter(~seated).withColumn("_freed_before", F.lit(0).cast("long"))
     judged = counted.unionByName(rest)
