@@ -109,14 +109,28 @@ def reference_violations(t: Tables, tables: Sequence[str] = STORED_TABLES) -> Da
     return _union(frames).distinct()
 
 
+def row_rule_violations(t: Tables, tables: Sequence[str] = STORED_TABLES) -> DataFrame:
+    """Required-value and value-rule breaks found in one scan per table:
+    (table_name, id, rule)."""
+    frames = []
+    for name in tables:
+        spec = TABLES[name]
+        flags = [F.when(F.col(c).isNull(), F.lit("required")) for c in ["id", *spec.required]]
+        flags += [F.when(~F.coalesce(r.predicate, F.lit(True)), F.lit("check")) for r in spec.rules]
+        found = F.explode(F.array_distinct(F.array_compact(F.array(*flags))))
+        frames.append(
+            t[name].select(F.lit(name).alias("table_name"), "id", found.alias("rule"))
+        )
+    return _union(frames)
+
+
 def audit_rows(t: Tables, tables: Sequence[str] = STORED_TABLES) -> DataFrame:
     parts = [
-        required_violations(t, tables),
-        range_violations(t, tables),
-        unique_violations(t, tables),
-        reference_violations(t, tables),
+        row_rule_violations(t, tables),
+        unique_violations(t, tables).select("table_name", "id", "rule"),
+        reference_violations(t, tables).select("table_name", "id", "rule"),
     ]
-    return _union(p.select("table_name", "id", "rule") for p in parts).distinct()
+    return _union(parts).distinct()
 
 
 def snapshot_counts(t: Tables, audit: DataFrame | None = None) -> DataFrame:
