@@ -460,3 +460,50 @@ def write_staffing_changes(spark: SparkSession, root: str, out: str, kind: str)
     t = Tables(spark, root)
     apply = {"hire": apply_hires, "leave": apply_leaves, "move": apply_transfers}[kind]
     return replace_tables(apply(t), out)
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+HIRE_VERDICTS_CTE = """
+hires AS (SELECT DISTINCT seq, name, surname, patronymic, subunit_id, position_id, is_full_time
+          FROM staff_event WHERE kind = 'hire'),
+cells AS (
+  SELECT subunit_id, position_id, quantity - occupied AS free0 FROM (
+    SELECT c.*, row_number() OVER (PARTITION BY subunit_id, position_id ORDER BY id) AS rn
+    FROM staffing_chart c WHERE subunit_id IS NOT NULL AND position_id IS NOT NULL)
+  WHERE rn = 1),
+flagged AS (
+  SELECT h.*, c.free0,
+         (h.name IS NULL OR h.surname IS NULL OR h.patronymic IS NULL OR h.is_full_time IS NULL)
+           AS missing,
+         (h.subunit_id NOT IN (SELECT id FROM subunit) OR h.position_id NOT IN (SELECT id FROM job_position)
+          OR h.subunit_id IS NULL OR h.position_id IS NULL) AS unknown_ref
+  FROM hires h LEFT JOIN cells c ON c.subunit_id = h.subunit_id AND c.position_id = h.position_id),
+counted AS (
+  SELECT *, coalesce(sum(CASE WHEN free0 IS NOT NULL AND NOT missing AND NOT unknown_ref THEN 1 ELSE 0 END)
+                     OVER (PARTITION BY subunit_id, position_id ORDER BY seq
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+  FROM flagged),
+verdicts AS (
+  SELECT *, CASE WHEN free0 IS NULL OR free0 - least(before, greatest(free0, 0)) <= 0 THEN 'no_vacancy'
+                 WHEN missing THEN 'required' WHEN unknown_ref THEN 'reference' END AS reason
+  FROM counted)"""
+
+ADMIT_HIRES_SQL = f"""
+WITH {HIRE_VERDICTS_CTE}
+SELECT seq, subunit_id, position_id, reason IS NULL AS accepted, reason,
+       CASE WHEN reason IS NULL THEN (SELECT coalesce(max(id), 0) FROM employee)
+            + sum(CASE WHEN reason IS NULL THEN 1 ELSE 0 END) OVER (ORDER BY seq ROWS UNBOUNDED PRECEDING)
+       END AS employee_id
+FROM verdicts
+"""
+
+HIRING_OUTCOMES_BY_SUBUNIT_SQL = f"""
+WITH {HIRE_VERDICTS_CTE}
+SELECT subunit_id, count(*) AS requests,
+       count(*) FILTER (WHERE reason IS NULL) AS accepted,
+       count(*) FILTER (WHERE reason = 'no_vacancy') AS no_vacancy,
+       count(*) FILTER (WHERE reason = 'required') AS required,
+       count(*) FILTER (WHERE reason = 'reference') AS reference
+FROM verdicts GROUP BY subunit_id
+"""

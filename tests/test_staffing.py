@@ -109,3 +109,15 @@ def test_leaves_applied_to_every_table(spark, tmp_path):
     assert checks.filter(F.col("employee_id").isin(list(gone))).count() == 0
     chart = spark.read.parquet(paths["staffing_chart"])
     assert chart.count() == t.staffing_chart.count()
+
+
+@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("job,sql", [
+    (staffing.admit_hires, staffing.ADMIT_HIRES_SQL),
+    (staffing.hiring_outcomes_by_subunit, staffing.HIRING_OUTCOMES_BY_SUBUNIT_SQL),
+], ids=["hires", "outcomes"])
+def test_hires_match_reference_sql(spark, scale, job, sql):
+    from tests.conftest import assert_same_rows
+
+    root = data_dir(scale)
+    assert_same_rows(job(spark, root), duck_for(root), sql)
