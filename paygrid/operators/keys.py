@@ -27,13 +27,6 @@ def collapse_copies(df: DataFrame, key: str | Sequence[str] | None = None) -> Da
     return df.dropDuplicates(keys)
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    """A join condition treating NULL as equal to NULL on every key."""
-    return reduce(
-        lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys]
-    )
-
-
 def lowest_per_key(
     df: DataFrame,
     keys: Sequence[str],

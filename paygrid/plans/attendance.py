@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from paygrid.functions.columns import month_start
 from paygrid.operators.ranking import top_k_per_group
 from paygrid.plans.cards import (
-    cards_of_existing,
     distinct_cards,
     first_card_per_day,
     valid_cards,

@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paygrid.functions.columns import (
@@ -32,8 +32,11 @@ from paygrid.functions.columns import (
     require_month_end,
     to_date,
 )
+from paygrid.operators.keys import lowest_per_key
 from paygrid.plans.cards import distinct_cards, valid_cards
-from paygrid.sources.tables import Tables
+from paygrid.session import materialize
+from paygrid.sources.sinks import append_with_ids
+from paygrid.sources.tables import Tables, load_table, read_parquet_or_none
 
 # The first month end after the stored paychecks; the default run date.
 DEFAULT_PAY_DATE = dt.date(2024, 4, 30)
@@ -257,10 +260,6 @@ def recompute_diff_rows(t: Tables) -> DataFrame:
 
 
 def salary_change_rows(t: Tables) -> DataFrame:
-    from pyspark.sql import Window
-
-    from paygrid.operators.keys import lowest_per_key
-
     checks = lowest_per_key(
         month_end_paychecks(t).select("id", "employee_id", "date", "salary"),
         ["employee_id", "date"],
@@ -506,8 +505,6 @@ FROM checks
 def paycheck_table(spark: SparkSession, root: str, paycheck_path: str) -> DataFrame:
     """The paycheck table being extended at ``paycheck_path``; the first call
     seeds it with a copy of the stored paychecks below ``root``."""
-    from paygrid.sources.tables import load_table, read_parquet_or_none
-
     current = read_parquet_or_none(spark, paycheck_path)
     if current is None:
         load_table(spark, root, "paycheck").write.mode("errorifexists").parquet(paycheck_path)
@@ -526,9 +523,6 @@ def run_month_end_payroll(
     order.  The rows are materialised before the append, so the append does
     not read the table it writes.
     """
-    from paygrid.session import materialize
-    from paygrid.sources.sinks import append_with_ids
-
     as_of = require_month_end(as_of)
     current = paycheck_table(spark, root, paycheck_path)
     rows = materialize(payroll_rows(Tables(spark, root).override(paycheck=current), as_of))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -66,11 +65,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def scratch_path(spark: SparkSession, *parts: str) -> str:
-    """A path below the shared checkpoint folder for intermediate tables."""
-    return os.path.join(checkpoint_root(spark), *parts)
-
-
 def materialize(df):
     """Write ``df`` to the shared checkpoint folder and read it back.
 
