@@ -507,3 +507,41 @@ SELECT subunit_id, count(*) AS requests,
        count(*) FILTER (WHERE reason = 'reference') AS reference
 FROM verdicts GROUP BY subunit_id
 """
+
+TERMINATE_EMPLOYEES_SQL = """
+WITH leaves AS (SELECT DISTINCT seq, employee_id FROM staff_event WHERE kind = 'leave'),
+cells AS (
+  SELECT subunit_id, position_id, quantity, occupied FROM (
+    SELECT c.*, row_number() OVER (PARTITION BY subunit_id, position_id ORDER BY id) AS rn
+    FROM staffing_chart c WHERE subunit_id IS NOT NULL AND position_id IS NOT NULL)
+  WHERE rn = 1),
+judged AS (
+  SELECT l.seq, l.employee_id, e.id IS NOT NULL AS known,
+         c.quantity, c.occupied,
+         (e.position_id IS NOT NULL AND c.quantity IS NOT NULL) AS seated,
+         min(CASE WHEN e.id IS NOT NULL THEN l.seq END) OVER (PARTITION BY l.employee_id) AS first_seq,
+         e.subunit_id, e.position_id
+  FROM leaves l LEFT JOIN employee e ON e.id = l.employee_id
+  LEFT JOIN cells c ON c.subunit_id = e.subunit_id AND c.position_id = e.position_id),
+counted AS (
+  SELECT *, CASE WHEN seated THEN coalesce(sum(CASE WHEN seq = first_seq THEN 1 ELSE 0 END) OVER (
+              PARTITION BY subunit_id, position_id ORDER BY seq
+              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) ELSE 0 END AS freed_before
+  FROM judged),
+firsts AS (
+  SELECT *, known AND seq = first_seq AND (NOT seated OR (quantity > 0 AND occupied - 1 <= quantity
+            AND freed_before < occupied)) AS first_accepted
+  FROM counted),
+outcome AS (
+  SELECT *, bool_or(CASE WHEN seq = first_seq THEN first_accepted END)
+            OVER (PARTITION BY employee_id) AS first_ok
+  FROM firsts)
+SELECT seq, employee_id,
+       CASE WHEN employee_id IS NULL OR NOT known OR (seq <> first_seq AND coalesce(first_ok, false))
+            THEN 'not_found'
+            WHEN NOT coalesce(first_accepted, false) THEN 'check' END IS NULL AS accepted,
+       CASE WHEN employee_id IS NULL OR NOT known OR (seq <> first_seq AND coalesce(first_ok, false))
+            THEN 'not_found'
+            WHEN NOT coalesce(first_accepted, false) THEN 'check' END AS reason
+FROM outcome
+"""

@@ -121,3 +121,12 @@ def test_hires_match_reference_sql(spark, scale, job, sql):
 
     root = data_dir(scale)
     assert_same_rows(job(spark, root), duck_for(root), sql)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_leaves_match_reference_sql(spark, scale):
+    from tests.conftest import assert_same_rows
+
+    root = data_dir(scale)
+    assert_same_rows(staffing.terminate_employees(spark, root), duck_for(root),
+                     staffing.TERMINATE_EMPLOYEES_SQL)
