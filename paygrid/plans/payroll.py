@@ -277,6 +277,24 @@ def salary_change_rows(t: Tables) -> DataFrame:
     ).withColumn("salary_change", F.col("salary") - F.col("prev_salary"))
 
 
+def register_rows(t: Tables, as_of: str | dt.date) -> DataFrame:
+    """The paychecks a run on ``as_of`` writes, with who is paid and where:
+    names, current subunit and position with their names, status, rate and
+    salary."""
+    statement = pay_statement_rows(t, as_of)
+    staff = t.employee.select(F.col("id").alias("employee_id"), "surname", "name", "patronymic")
+    subunits = t.subunit.select(F.col("id").alias("subunit_id"), F.col("name").alias("subunit_name"))
+    return (
+        statement.join(staff, "employee_id")
+        .join(subunits, "subunit_id", "left")
+        .join(positions(t).select("position_id", "position_name"), "position_id", "left")
+        .select(
+            "employee_id", "surname", "name", "patronymic", "subunit_id", "subunit_name",
+            "position_id", "position_name", "is_full_time", "rate", "salary",
+        )
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -288,6 +306,13 @@ def month_end_payroll(
     return payroll_rows(Tables(spark, root), as_of)
 
 
+def payroll_register(
+    spark: SparkSession, root: str, as_of: str | dt.date = DEFAULT_PAY_DATE
+) -> DataFrame:
+    """The month-end run's paychecks with names, subunit and position."""
+    return register_rows(Tables(spark, root), as_of)
+
+
 def payroll_backfill(
     spark: SparkSession,
     root: str,
@@ -395,6 +420,14 @@ SELECT employee_id, is_full_time, position_id, month_cards,
 FROM rated
 """
 
+PAYROLL_REGISTER_SQL = f"""
+SELECT s.employee_id, e.surname, e.name, e.patronymic, e.subunit_id, u.name AS subunit_name,
+       s.position_id, p.name AS position_name, s.is_full_time, s.rate, s.salary
+FROM ({PAY_STATEMENT_SQL}) s JOIN employee e ON e.id = s.employee_id
+LEFT JOIN subunit u ON u.id = e.subunit_id
+LEFT JOIN job_position p ON p.id = s.position_id
+"""
+
 MONTH_END_PAYROLL_SQL = f"""
 SELECT employee_id, DATE '2024-04-30' AS date, salary FROM ({PAY_STATEMENT_SQL}) statement
 """

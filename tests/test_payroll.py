@@ -10,6 +10,7 @@ SCALES = ["sf0.001", "sf0.01", "odd"]
 CASES = [
     (payroll.month_end_payroll, payroll.MONTH_END_PAYROLL_SQL),
     (payroll.pay_statement, payroll.PAY_STATEMENT_SQL),
+    (payroll.payroll_register, payroll.PAYROLL_REGISTER_SQL),
     (payroll.payroll_candidates, payroll.PAYROLL_CANDIDATES_SQL),
     (payroll.monthly_paid_hours, payroll.MONTHLY_PAID_HOURS_SQL),
     (payroll.overtime_hours, payroll.OVERTIME_HOURS_SQL),
