@@ -17,7 +17,7 @@ position pair); a cell listed twice is represented by its lowest-id row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paygrid.functions.columns import arrival_bucket
@@ -393,7 +393,7 @@ def staff_event_verdicts(t: Tables, block_events: int = BLOCK_EVENTS) -> DataFra
         F.col("seq").alias("_seq"),
         F.when(kind == "hire", -F.col("seq")).otherwise(F.col("employee_id")).alias("_entity"),
         F.when(kind == "leave", F.lit(None)).otherwise(_cell_key("subunit_id", "position_id")).alias("_new"),
-        "seq", "kind", "employee_id", *CELL, "_required", "_reference", "_not_found",
+        "seq", "arrived_at", "kind", "employee_id", *CELL, "_required", "_reference", "_not_found",
     )
     entities = t.employee.select(
         F.col("id").alias("_entity"), _cell_key("subunit_id", "position_id").alias("_key0")
@@ -443,9 +443,52 @@ def staff_event_rows(t: Tables) -> DataFrame:
     )
 
 
+def seat_forecast_rows(t: Tables) -> DataFrame:
+    """Per charted cell and week of arrival: seats taken and freed by the
+    accepted staffing feed, and the occupancy and free seats at week end."""
+    verdicts = staff_event_verdicts(t).filter(F.col("_acc"))
+    changes = verdicts.select(
+        F.to_date(F.date_trunc("week", "arrived_at")).alias("week_start"),
+        F.explode("_eff").alias("_x"),
+    ).select("week_start", F.col("_x.k").alias("_k"), F.col("_x.d").alias("_d"))
+    rows = chart_cells(t.staffing_chart).select(
+        *CELL, "quantity", "occupied",
+        encode_key(_cell_key("subunit_id", "position_id")).alias("_k"),
+    )
+    weekly = (
+        changes.join(rows.select("_k", *CELL), "_k")
+        .groupBy(*CELL, "week_start")
+        .agg(
+            F.sum(F.when(F.col("_d") > 0, F.col("_d")).otherwise(0)).alias("taken"),
+            F.sum(F.when(F.col("_d") < 0, -F.col("_d")).otherwise(0)).alias("freed"),
+        )
+    )
+    # One row per cell and active week, so the window per cell is bounded
+    # by the calendar, not by the feed.
+    running = Window.partitionBy(*CELL).orderBy("week_start").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return (
+        weekly.join(rows.drop("_k"), CELL)
+        .withColumn(
+            "occupied",
+            (F.col("occupied") + F.sum(F.col("taken") - F.col("freed")).over(running)).cast("long"),
+        )
+        .select(
+            *CELL, "week_start", F.col("taken").cast("long"), F.col("freed").cast("long"),
+            "occupied", "quantity", (F.col("quantity") - F.col("occupied")).cast("long").alias("free"),
+        )
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
+def seat_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly seats taken and freed per cell by the accepted staffing feed."""
+    return seat_forecast_rows(Tables(spark, root))
+
+
 def apply_staff_events(spark: SparkSession, root: str) -> DataFrame:
     """Verdicts on the whole staffing feed replayed against one evolving
     employee table and chart; accepted hires carry their new ids."""

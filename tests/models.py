@@ -265,7 +265,7 @@ def replay_occupancy(con):
     return out
 
 
-def replay_staff_events(con):
+def replay_staff_events(con, with_chart=False):
     """The whole feed, hires, moves and leaves, against one evolving state."""
     cells = _chart(con)
     staff = {i: (s, p) for i, s, p in con.execute(
@@ -324,4 +324,4 @@ def replay_staff_events(con):
                 cells[k] = v
         staff[emp] = (sub, pos)
         out[seq] = (None, emp)
-    return out
+    return (out, cells) if with_chart else out

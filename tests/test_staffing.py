@@ -130,3 +130,20 @@ def test_leaves_match_reference_sql(spark, scale):
     root = data_dir(scale)
     assert_same_rows(staffing.terminate_employees(spark, root), duck_for(root),
                      staffing.TERMINATE_EMPLOYEES_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_seat_forecast_ends_at_the_replayed_chart(spark, scale):
+    from tests.models import _chart, replay_staff_events
+
+    root = data_dir(scale)
+    con = duck_for(root)
+    start = _chart(con)
+    _, final = replay_staff_events(con, with_chart=True)
+    rows = staffing.seat_forecast(spark, root).collect()
+    last = {}
+    for r in sorted(rows, key=lambda r: r.week_start):
+        assert r.free == r.quantity - r.occupied
+        last[(r.subunit_id, r.position_id)] = r.occupied
+    for cell, (qty, occ) in final.items():
+        assert last.get(cell, start[cell][1]) == occ
