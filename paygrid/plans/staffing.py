@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paygrid.functions.columns import arrival_bucket
+from paygrid.functions.columns import arrival_bucket, utc_day
 from paygrid.operators.keys import assign_ids, collapse_copies, count_before, first_reason, lowest_per_key
 from paygrid.operators.blocks import BLOCK_EVENTS, counter_totals, encode_key, settle_in_blocks
 from paygrid.sources.sinks import highest_id
@@ -448,7 +448,7 @@ def seat_forecast_rows(t: Tables) -> DataFrame:
     accepted staffing feed, and the occupancy and free seats at week end."""
     verdicts = staff_event_verdicts(t).filter(F.col("_acc"))
     changes = verdicts.select(
-        F.to_date(F.date_trunc("week", "arrived_at")).alias("week_start"),
+        F.trunc(utc_day("arrived_at"), "week").alias("week_start"),
         F.explode("_eff").alias("_x"),
     ).select("week_start", F.col("_x.k").alias("_k"), F.col("_x.d").alias("_d"))
     rows = chart_cells(t.staffing_chart).select(
