@@ -21,7 +21,6 @@ MAX_HOURS = 24.0
 
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
-MICROS_PER_MINUTE = 60_000_000
 
 
 def col(c: str | Column) -> Column:
@@ -85,12 +84,6 @@ def utc_hour_start(ts: str | Column) -> Column:
     return F.timestamp_micros(F.floor(micros / F.lit(MICROS_PER_HOUR)) * MICROS_PER_HOUR)
 
 
-def arrival_bucket(ts: str | Column, width_micros: int = MICROS_PER_MINUTE) -> Column:
-    """A bucket of arrival time (default one minute) used to split the rows
-    of one key across tasks when counting in arrival order."""
-    return F.floor(F.unix_micros(col(ts)) / F.lit(width_micros)).cast("long")
-
-
 def to_date(value: str | dt.date) -> dt.date:
     if isinstance(value, dt.date):
         return value

@@ -68,6 +68,31 @@ def first_reason(*checks: tuple[Column, str]) -> Column:
     return expr
 
 
+# Rows one bucket of the order should hold across all keys; a key's rows in
+# one bucket are then at most this many, whatever its share of the input.
+ROWS_PER_BUCKET = 1_000_000
+
+
+def order_bucket(df: DataFrame, order: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> Column:
+    """A bucket of a numeric order column for ``count_before``, sized from
+    the data: the order's range times ``rows_per_bucket`` over the row count.
+
+    Small inputs get one bucket (no extra work); large ones get buckets that
+    split even a key holding a third of all rows into bounded pieces.  One
+    scalar aggregate over ``df`` sizes it; buckets follow the order by
+    construction.
+    """
+    stats = df.agg(
+        F.count(F.lit(1)).alias("n"), F.min(order).alias("lo"), F.max(order).alias("hi")
+    ).first()
+    n, lo, hi = stats["n"] or 0, stats["lo"], stats["hi"]
+    if not n or lo is None:
+        return F.lit(0).cast("long")
+    span = int(hi) - int(lo) + 1
+    width = max(1, min(span, -(-span * rows_per_bucket // n)))
+    return F.floor((F.col(order) - F.lit(int(lo))) / F.lit(width)).cast("long")
+
+
 def count_before(
     df: DataFrame,
     keys: Sequence[str],
@@ -83,7 +108,8 @@ def count_before(
     order is cut into buckets: counts inside a bucket come from a window over
     (key, bucket), and each bucket's offset from a running sum over the much
     smaller table of per-bucket totals.  Keys may hold NULLs; NULL matches
-    NULL.
+    NULL.  ``bucket`` must not decrease along ``order`` (arrival time, for
+    example, along the arrival sequence number).
     """
     keys = list(keys)
     bucket = bucket if bucket is not None else F.lit(0)

@@ -20,8 +20,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paygrid.functions.columns import arrival_bucket, utc_day
-from paygrid.operators.keys import assign_ids, collapse_copies, count_before, first_reason, lowest_per_key
+from paygrid.functions.columns import utc_day
+from paygrid.operators.keys import (
+    assign_ids,
+    collapse_copies,
+    count_before,
+    first_reason,
+    lowest_per_key,
+    order_bucket,
+)
 from paygrid.operators.blocks import BLOCK_EVENTS, counter_totals, encode_key, settle_in_blocks
 from paygrid.sources.sinks import highest_id
 from paygrid.sources.tables import Tables
@@ -70,7 +77,7 @@ def hire_verdicts(t: Tables) -> DataFrame:
     ).withColumn("_eligible", charted & ~F.col("_required") & ~F.col("_reference"))
     counted = count_before(
         judged.filter(charted), CELL, "seq", F.col("_eligible"), "_before",
-        bucket=arrival_bucket("arrived_at"),
+        bucket=order_bucket(hires, "seq"),
     )
     uncharted = judged.filter(~charted).withColumn("_before", F.lit(0).cast("long"))
     judged = counted.unionByName(uncharted)
@@ -166,7 +173,7 @@ def leave_verdicts_first(t: Tables) -> DataFrame:
     is_first = F.col("seq") == F.col("_first")
     counted = count_before(
         judged.filter(seated), ["_sub", "_pos"], "seq", is_first, "_freed_before",
-        bucket=arrival_bucket("arrived_at"),
+        bucket=order_bucket(leaves, "seq"),
     )
     rest = judged.filter(~seated).withColumn("_freed_before", F.lit(0).cast("long"))
     judged = counted.unionByName(rest)
