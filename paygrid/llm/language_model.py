@@ -194,7 +194,7 @@ class LanguageModel:
 def train(docs: DataFrame) -> LanguageModel:
     """Learn from all texts of ``docs`` (column ``text``; null counts as empty)."""
     counts = materialize(word_counts(docs))
-    top = counts.orderBy(F.desc("n"), "word").limit(HELD_WORDS).toPandas()
+    top = counts.orderBy(F.desc("n"), "word").limit(HELD_WORDS).toArrow().to_pandas()
     own = (top["word"] != END).cumsum().where(top["word"] != END, 0).to_numpy(dtype=np.int64)
     classes = np.where(own < OWN_CLASSES, own, top["ending"].to_numpy(dtype=np.int64))
     words = top["word"].to_numpy(dtype=np.int64).view(np.uint64)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 
 class Rows:
@@ -26,6 +27,13 @@ class Rows:
         return np.bincount(self.features, rows[self.owners] * self.values, minlength=self.width)
 
 
+def list_column(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """The arrays of a list column, one per row."""
+    return [own for part in column.chunks
+            for own in np.split(part.flatten().to_numpy(), np.cumsum(np.diff(part.offsets.to_numpy()))[:-1])
+            ][: len(column)]
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1.0 / (1.0 + np.exp(-np.clip(x, -40, 40)))
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paygrid.llm.learning import Adam, Rows, calibrate, sigmoid
+from paygrid.llm.learning import Adam, Rows, calibrate, list_column, sigmoid
 from paygrid.llm.texts import Chunk, chunks, mix, sums
 
 SYMBOLS = b"#*$%&|<>"
@@ -149,19 +149,23 @@ def train_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 4000) ->
         docs.select("doc_id", "text").where("text is not null")
         .join(F.broadcast(picked), "doc_id").select("quality", "text")
         .mapInArrow(_frequencies, "quality int, features array<int>, shares array<float>")
-        .toPandas()
+        .toArrow()
     )
-    labels_found = rows["quality"].to_numpy(dtype=float)
+    features, shares = list_column(rows["features"]), list_column(rows["shares"])
+    labels_found = rows["quality"].to_numpy().astype(float)
     if not 0 < labels_found.sum() < len(labels_found):
         return QualityModel(np.zeros(WIDTH), 0.0, 40.0)
-    tested = np.arange(len(rows)) % 4 == 3
-    if len(set(labels_found[tested])) < 2 or len(set(labels_found[~tested])) < 2:
-        tested = np.ones(len(rows), dtype=bool)
-        trained = tested
-    else:
-        trained = ~tested
-    weights = _fit(rows[trained], labels_found[trained])
-    held = Rows(list(rows["features"][tested]), list(rows["shares"][tested]), WIDTH)
+    tested = np.arange(len(features)) % 4 == 3  # calibrated on rows not trained on
+    trained = ~tested
+    if len(set(labels_found[tested])) < 2 or len(set(labels_found[trained])) < 2:
+        tested = trained = np.ones(len(features), dtype=bool)
+
+    def matrix(chosen: np.ndarray) -> Rows:
+        picked = np.flatnonzero(chosen)
+        return Rows([features[i] for i in picked], [shares[i] for i in picked], WIDTH)
+
+    weights = _fit(matrix(trained), labels_found[trained])
+    held = matrix(tested)
     slope, offset = calibrate(held.dot(weights), labels_found[tested])
     return QualityModel(weights, slope, offset)
 
@@ -184,9 +188,8 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["quality", "features", "shares"])
 
 
-def _fit(rows, labels: np.ndarray, steps: int = 120) -> np.ndarray:
+def _fit(matrix: Rows, labels: np.ndarray, steps: int = 120) -> np.ndarray:
     """Logistic regression with equally weighted classes."""
-    matrix = Rows(list(rows["features"]), list(rows["shares"]), WIDTH)
     importance = np.where(labels > 0, 0.5 / labels.sum(), 0.5 / (1 - labels).sum())
     weights, bias = np.zeros(WIDTH), 0.0
     for_weights, for_bias = Adam(1.0), Adam(0.1)

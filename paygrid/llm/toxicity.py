@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paygrid.llm.learning import Adam, Rows, sigmoid
+from paygrid.llm.learning import Adam, Rows, list_column, sigmoid
 from paygrid.llm.texts import Chunk, chunks, mix
 
 WIDTH = 1 << 18
@@ -86,9 +86,9 @@ def train_toxicity(
     rows = (
         docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
         .select("toxic", "other", "text")
-        .mapInArrow(_features, "toxic int, other int, features array<int>").toPandas()
+        .mapInArrow(_features, "toxic int, other int, features array<int>").toArrow()
     )
-    features = list(rows["features"])
+    features = list_column(rows["features"])
     is_toxic, is_other = rows["toxic"].to_numpy() == 1, rows["other"].to_numpy() == 0
     if not is_toxic.any() or not is_other.any():
         return ToxicityModel(np.zeros(WIDTH), -4.0)
