@@ -92,25 +92,26 @@ def _spread_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             pa.array(np.concatenate([anchor[new], mix(doc[runs].view(np.uint64))]).view(np.int64)),
             pa.array(np.concatenate([content[new], content[runs]]).view(np.int64)),
             pa.array(np.concatenate([doc[new], doc[runs]])),
-            pa.array(np.concatenate([start[new], start[runs]]).astype(np.int32)),
-            pa.array(np.concatenate([width[new], totals]).astype(np.int32)),
-            pa.array(np.arange(len(new) + len(runs)) >= len(new)),
-        ], names=["anchor", "content", "doc_id", "start", "width", "repeats"])
+            pa.array(np.concatenate([start[new] << 32 | width[new] << 1, start[runs] << 32 | totals << 1 | 1])),
+        ], names=["anchor", "content", "doc_id", "place"])
 
 
-CELL = "anchor bigint, content bigint, doc_id bigint, start int, width int, repeats boolean"
+# ``place`` packs a cell's first string, its number of strings and whether it is
+# known to repeat; millions of such rows are shuffled, so they are kept short.
+CELL = "anchor bigint, content bigint, doc_id bigint, place bigint"
 
 
 def _sifted_cells(docs: DataFrame) -> DataFrame:
     """Repeated cells, and first cells whose anchor has other contents too."""
     found = docs.select("doc_id", "text").mapInArrow(_spread_cells, CELL)
     anchor = Window.partitionBy("anchor")
-    earlier = F.lag("content").over(anchor.orderBy("content", "doc_id", "start"))
+    earlier = F.lag("content").over(anchor.orderBy("content", "doc_id", "place"))
     return (
-        found.withColumn("repeats", F.col("repeats") | F.coalesce(earlier == F.col("content"), F.lit(False)))
+        found.withColumn("repeats", (F.col("place") % 2 == 1) | F.coalesce(earlier == F.col("content"), F.lit(False)))
         .withColumn("least", F.min("content").over(anchor)).withColumn("most", F.max("content").over(anchor))
         .where("repeats or least != most")
-        .select("anchor", "doc_id", "start", "width", "repeats")
+        .select("anchor", "doc_id", F.shiftright("place", 32).cast("int").alias("start"),
+                (F.shiftright("place", 1) % (1 << 31)).cast("int").alias("width"), "repeats")
     )
 
 
