@@ -171,7 +171,8 @@ def mix(docs: DataFrame, seed: int = 11, block_words: int = BLOCK_WORDS) -> Data
     size, source_size, target, and ``copies``, an array with the shard of each
     time the document is drawn (empty if it is not).  Documents without words
     are never drawn, and none is drawn more than twice.  A source's draws add
-    up to its target but for less than the smallest document left over.
+    up to its target but for less than the smallest document left over in the
+    last block it draws from, so smaller blocks mean coarser totals.
     Reruns agree, as all random numbers are hashes of the rows.
     """
     mark = F.xxhash64(F.lit(seed), *docs.columns)
