@@ -120,9 +120,17 @@ def test_mixing_meets_targets_and_repeats_itself(docs):
     drawn = [[(r.row.doc_id, len(r.copies)) for r in mixing.mix(sized, block_words=500).orderBy("row.doc_id").collect()]
              for _ in range(2)]
     assert drawn[0] == drawn[1] and max(n for _, n in drawn[0]) <= 2
-    totals = mixing.mix(sized).groupBy("row.source").agg(
-        F.sum(F.col("size") * F.size("copies")).alias("taken"), F.first("target").alias("target")).collect()
-    assert all(abs(r.taken - r.target) <= 30 for r in totals)
+    sources = {}
+    for r in mixing.mix(sized).collect():
+        sources.setdefault(r.row.source, []).append(r)
+    for own in sources.values():
+        whole, rest = divmod(own[0].target, own[0].source_size)
+        reachable = {0}  # what whole documents can add up to
+        for r in own:
+            reachable |= {total + r.size for total in reachable}
+        best = min(abs(total - rest) for total in reachable)
+        taken = sum(r.size * len(r.copies) for r in own)
+        assert abs(taken - own[0].target) <= best + 10, (whole, rest)
 
 
 def test_base_likelihood_and_its_counts_are_exact(docs, rows):
