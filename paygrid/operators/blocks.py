@@ -23,12 +23,13 @@ after round ``r`` the first ``r`` blocks are final, and a fixed point --
 unique -- is the answer of replaying the whole feed one event at a time.
 Chains that cross many blocks are rare, so few rounds suffice.  A block is
 bounded by ``block_events``, never a whole feed or key.  Each round is
-checkpointed to the shared checkpoint folder; the loop raises rather than
-return a wrong answer if ``max_rounds`` runs out.
+checkpointed to the shared checkpoint folder.  The loop ends by itself, after
+at most one round per block and one that changes nothing.
 """
 
 from __future__ import annotations
 
+import itertools
 import logging
 import math
 from collections.abc import Callable, Sequence
@@ -43,10 +44,6 @@ from paygrid.operators.keys import assign_ids
 log = logging.getLogger(__name__)
 
 
-class NotSettled(RuntimeError):
-    """The verdicts still changed after the allowed number of rounds."""
-
-
 def _checkpoint(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and cut its lineage.
 
@@ -60,7 +57,6 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 
 # Events replayed by one task in one round.
 BLOCK_EVENTS = 50_000
-DEFAULT_MAX_ROUNDS = 200
 
 EFFECT_TYPE = "array<struct<k:string,d:bigint>>"
 VERDICT_SCHEMA = (
@@ -150,7 +146,6 @@ def settle_in_blocks(
     base: DataFrame,
     step: Step,
     block_events: int = BLOCK_EVENTS,
-    max_rounds: int = DEFAULT_MAX_ROUNDS,
 ) -> DataFrame:
     """Decide ordered moves block by block; see the module docstring.
 
@@ -194,7 +189,7 @@ def settle_in_blocks(
     verdicts = spark.createDataFrame([], VERDICT_SCHEMA)
     replay = _replay_with(step, extra_names)
 
-    for round_no in range(1, max_rounds + 1):
+    for round_no in itertools.count(1):
         prev = ev.select("_seq", "_entity", "_blk", "_nk").join(verdicts, "_seq", "left")
         accepted = prev.filter(F.col("_acc"))
 
@@ -275,4 +270,3 @@ def settle_in_blocks(
             return events.join(
                 verdicts.select("_seq", "_acc", "_reason", "_eff", "_cur_key"), "_seq"
             )
-    raise NotSettled(f"verdicts still changing after {max_rounds} rounds")

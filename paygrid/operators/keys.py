@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paygrid.session import materialize
+
 
 def collapse_copies(df: DataFrame, key: str | Sequence[str] | None = None) -> DataFrame:
     """Keep one row of each group of identical copies.
@@ -152,15 +154,19 @@ def assign_ids(
 
     Rows are range-partitioned on the order, numbered inside each range and
     shifted by the row counts of the ranges before it (a table with one row
-    per range, small by construction).
+    per range, small by construction).  Range boundaries come from a sample,
+    so the partitioned rows are stored first: counting and numbering must see
+    the same ranges, or ids would repeat.
     """
     order = list(order)
     n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    ranged = materialize(
+        df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    )
     numbered = ranged.withColumn(
         "_rn", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
     )
-    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
         "_off",
         F.coalesce(

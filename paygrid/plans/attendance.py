@@ -92,11 +92,12 @@ def attendance_rows(t: Tables) -> DataFrame:
 
 
 def working_cards_by_subunit(t: Tables) -> DataFrame:
-    """Working cards (hours in (0, 24], dated) with the holder's current subunit."""
+    """Working cards (hours in (0, 24], dated) with the holder's current subunit.
+
+    Exported copies stay: the headcounts built on this count people, not cards.
+    """
     h = F.col("hours_worked")
-    cards = distinct_cards(t.employee_card).filter(
-        F.col("date").isNotNull() & (h > 0) & (h <= 24)
-    )
+    cards = t.employee_card.filter(F.col("date").isNotNull() & (h > 0) & (h <= 24))
     staff = t.employee.select(F.col("id").alias("employee_id"), "subunit_id")
     return cards.join(staff, "employee_id").select(
         "subunit_id", month_start("date").alias("month_start"), "employee_id"
@@ -116,7 +117,7 @@ def approx_monthly_headcount_rows(t: Tables, rsd: float = APPROX_HEADCOUNT_RSD)
 
 
 def leave_days_rows(t: Tables) -> DataFrame:
-    leave = distinct_cards(t.employee_card).filter(F.col("hours_worked") == 0)
+    leave = distinct_cards(t.employee_card.filter(F.col("hours_worked") == 0))
     staff = t.employee.select(F.col("id").alias("employee_id"), "surname", "name", "patronymic")
     return (
         leave.join(staff, "employee_id")

@@ -316,11 +316,11 @@ def payroll_register(
 def payroll_backfill(
     spark: SparkSession,
     root: str,
-    first: str | dt.date = DEFAULT_BACKFILL[0],
-    last: str | dt.date = DEFAULT_BACKFILL[1],
+    from_month: str | dt.date = DEFAULT_BACKFILL[0],
+    to_month: str | dt.date = DEFAULT_BACKFILL[1],
 ) -> DataFrame:
-    """Month-end payroll for each month end in ``[first, last]``."""
-    return backfill_rows(Tables(spark, root), first, last)
+    """Month-end payroll for each month end in ``[from_month, to_month]``."""
+    return backfill_rows(Tables(spark, root), from_month, to_month)
 
 
 def payroll_candidates(
@@ -359,11 +359,11 @@ def payroll_preview_by_subunit(
 def unpaid_months(
     spark: SparkSession,
     root: str,
-    first: str | dt.date = DEFAULT_AUDIT_RANGE[0],
-    last: str | dt.date = DEFAULT_AUDIT_RANGE[1],
+    from_month: str | dt.date = DEFAULT_AUDIT_RANGE[0],
+    to_month: str | dt.date = DEFAULT_AUDIT_RANGE[1],
 ) -> DataFrame:
     """Employees with cards in a month but no paycheck on its last day."""
-    return unpaid_month_rows(Tables(spark, root), first, last)
+    return unpaid_month_rows(Tables(spark, root), from_month, to_month)
 
 
 def paycheck_recompute_diff(spark: SparkSession, root: str) -> DataFrame:
@@ -537,10 +537,11 @@ FROM checks
 
 def paycheck_table(spark: SparkSession, root: str, paycheck_path: str) -> DataFrame:
     """The paycheck table being extended at ``paycheck_path``; the first call
-    seeds it with a copy of the stored paychecks below ``root``."""
+    seeds it with a copy of the stored paychecks below ``root``.  A copy that
+    was stopped before it committed holds no rows and is made again."""
     current = read_parquet_or_none(spark, paycheck_path)
     if current is None:
-        load_table(spark, root, "paycheck").write.mode("errorifexists").parquet(paycheck_path)
+        load_table(spark, root, "paycheck").write.mode("append").parquet(paycheck_path)
         current = spark.read.parquet(paycheck_path)
     return current
 
@@ -566,8 +567,8 @@ def run_payroll_backfill(
     spark: SparkSession,
     root: str,
     paycheck_path: str,
-    first: str | dt.date = DEFAULT_BACKFILL[0],
-    last: str | dt.date = DEFAULT_BACKFILL[1],
+    from_month: str | dt.date = DEFAULT_BACKFILL[0],
+    to_month: str | dt.date = DEFAULT_BACKFILL[1],
 ) -> list[dt.date]:
     """Append each month end's paychecks in turn, oldest first.
 
@@ -575,7 +576,7 @@ def run_payroll_backfill(
     from the first month not yet written.
     """
     done = []
-    for month_end in month_ends(first, last):
+    for month_end in month_ends(from_month, to_month):
         run_month_end_payroll(spark, root, paycheck_path, month_end)
         done.append(month_end)
     return done

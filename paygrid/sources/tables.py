@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,16 +22,23 @@ class SchemaMismatch(TypeError):
     """A stored column does not have its declared type."""
 
 
-def table_path(root: str, name: str) -> str:
+def is_folder(spark: SparkSession, path: str) -> bool | None:
+    """Whether a path is a folder (None if it does not exist), on any file
+    system that Spark can reach."""
+    jvm = spark.sparkContext._jvm
+    where = jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.getFileStatus(where).isDirectory() if files.exists(where) else None
+
+
+def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Where a table lives below a folder of tables.
 
     Both layouts are accepted: ``<root>/<name>.parquet`` (a file or folder)
     and ``<root>/<name>`` (a folder of part files).
     """
-    candidate = os.path.join(root, f"{name}.parquet")
-    if "://" in root or os.path.exists(candidate):
-        return candidate
-    return os.path.join(root, name)
+    base = f"{root.rstrip('/')}/{name}"
+    return base if is_folder(spark, f"{base}.parquet") is None and is_folder(spark, base) else f"{base}.parquet"
 
 
 def _check_types(df: DataFrame, spec: TableSpec, strict: bool) -> None:
@@ -71,7 +77,7 @@ def load_table(
     and filter pushdown reach the Parquet reader.
     """
     spec = ALL_SPECS[name]
-    return conform(spark.read.parquet(table_path(root, name)), spec, strict)
+    return conform(spark.read.parquet(table_path(spark, root, name)), spec, strict)
 
 
 def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:

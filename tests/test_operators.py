@@ -29,6 +29,14 @@ def test_count_before_equals_brute_force(spark, width):
     assert got == want
 
 
+def test_ids_are_unique_and_gap_free_for_wide_rows_in_many_ranges(spark):
+    wide = spark.range(40_000, numPartitions=7).select(
+        ((F.col("id") * 7919) % 40_009).alias("seq"), F.repeat(F.lit("x"), 200).alias("note"),
+        F.rand(3).alias("share"))
+    rows = sorted((r.seq, r.id) for r in assign_ids(wide, ["seq"], 100, buckets=11).collect())
+    assert [number for _, number in rows] == list(range(101, 40_101))
+
+
 def test_lowest_per_key_keeps_lowest_id_and_null_keys(spark):
     rows = [(5, 1, "a"), (3, 1, "b"), (3, 1, "b"), (7, None, "c"), (7, None, "c"), (8, None, "d"),
             (2, 2, None)]
