@@ -10,14 +10,15 @@ table is never scanned once per column.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paygrid.session import materialize
 from paygrid.sources.schema import STORED_TABLES, TABLES
+from paygrid.sources.sinks import read_published, write_tables
 from paygrid.sources.tables import Tables
 
 VIOLATION_COLUMNS = ["table_name", "id", "column_name", "rule"]
@@ -64,13 +65,17 @@ def range_violations(t: Tables, tables: Sequence[str] = STORED_TABLES) -> DataFr
 
 
 def unique_violations(t: Tables, tables: Sequence[str] = STORED_TABLES) -> DataFrame:
-    """Repeats of ``id`` and of each unique key; the lowest id keeps a key."""
+    """Repeats of ``id`` and of each unique key; the lowest id keeps a key.
+
+    Only the ``id`` check tells copies from clashing rows and so compares whole
+    rows; copies do not change the lowest id of a key.
+    """
     frames = []
     for name in tables:
         spec = TABLES[name]
-        rows = t[name].dropDuplicates()
+        rows = t[name]
         dup_ids = (
-            rows.groupBy("id").agg(F.count(F.lit(1)).alias("_n"))
+            rows.dropDuplicates().groupBy("id").agg(F.count(F.lit(1)).alias("_n"))
             .filter((F.col("_n") > 1) & F.col("id").isNotNull())
             .select(F.lit(name).alias("table_name"), "id", F.lit("id").alias("key_name"))
         )
@@ -163,41 +168,25 @@ def snapshot_counts(t: Tables, audit: DataFrame | None = None) -> DataFrame:
 
 def publish_snapshot(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Write kept rows as a typed snapshot and quarantined rows with their
-    broken rules, then publish.
-
-    Each run writes below ``<out>/runs/<run id>/``; the snapshot becomes
-    visible only when ``<out>/current`` (a one-row table naming the run) is
-    rewritten after every table has been written.  Readers resolve the run
-    through ``current`` (see ``read_snapshot``), so they never see a partial
-    snapshot.  Returns the per-table counts.
+    broken rules, and publish both with the per-table counts, which are
+    returned.  Readers (``read_snapshot``) never see a partial snapshot.
     """
     t = Tables(spark, root, strict=True)
-    audit = audit_rows(t)
-    run_id = uuid.uuid4().hex
-    base = f"{out.rstrip('/')}/runs/{run_id}"
+    audit = materialize(audit_rows(t))
     reasons = audit.groupBy("table_name", "id").agg(F.sort_array(F.collect_set("rule")).alias("rules"))
+    frames = {}
     for name in STORED_TABLES:
-        rows = t[name].dropDuplicates()
         mine = reasons.filter(F.col("table_name") == name).drop("table_name")
-        tagged = rows.join(mine, "id", "left")
-        tagged.filter(F.col("rules").isNull()).drop("rules").write.mode("error").parquet(
-            f"{base}/kept/{name}"
-        )
-        tagged.filter(F.col("rules").isNotNull()).write.mode("error").parquet(
-            f"{base}/quarantine/{name}"
-        )
-    counts = snapshot_counts(t, audit)
-    counts.write.mode("error").parquet(f"{base}/counts")
-    spark.createDataFrame([(run_id,)], "run_id string").write.mode("overwrite").parquet(
-        f"{out.rstrip('/')}/current"
-    )
-    return spark.read.parquet(f"{base}/counts")
+        tagged = t[name].dropDuplicates().join(mine, "id", "left")
+        frames[f"kept/{name}"] = tagged.filter(F.col("rules").isNull()).drop("rules")
+        frames[f"quarantine/{name}"] = tagged.filter(F.col("rules").isNotNull())
+    frames["counts"] = snapshot_counts(t, audit)
+    return spark.read.parquet(write_tables(spark, frames, out)["counts"])
 
 
 def read_snapshot(spark: SparkSession, out: str, name: str, part: str = "kept") -> DataFrame:
     """Read one table of the published snapshot."""
-    run_id = spark.read.parquet(f"{out.rstrip('/')}/current").first()["run_id"]
-    return spark.read.parquet(f"{out.rstrip('/')}/runs/{run_id}/{part}/{name}")
+    return read_published(spark, out, f"{part}/{name}")
 
 
 # ------------------------------------------------------------- deletes
@@ -262,14 +251,12 @@ def apply_delete(t: Tables, parent: str, ids: Iterable[int]) -> dict[str, DataFr
     return out
 
 
-def write_tables(frames: dict[str, DataFrame], out: str) -> list[str]:
-    """Write each changed table to its own folder below ``out``."""
-    written = []
-    for name, df in frames.items():
-        path = f"{out.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        written.append(path)
-    return written
+def write_delete(
+    spark: SparkSession, root: str, parent: str, ids: Iterable[int], out: str
+) -> dict[str, str]:
+    """Delete ``ids`` from ``parent`` and publish every changed table below
+    ``out``; returns where each was written."""
+    return write_tables(spark, apply_delete(Tables(spark, root), parent, ids), out)
 
 
 # ---------------------------------------------------------------- jobs

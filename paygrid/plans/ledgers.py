@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paygrid.operators.blocks import BLOCK_EVENTS, settle_in_blocks
+from paygrid.sources.sinks import new_version, publish_version, published_versions
 from paygrid.sources.tables import Tables
 
 LEDGER_COLUMNS = [
@@ -97,30 +98,44 @@ def ledger_manifest(t: Tables, ledgers: DataFrame | None = None) -> DataFrame:
     )
 
 
+def _write_ledgers(t: Tables, subunits: DataFrame, version: str) -> DataFrame:
+    """Write the ledgers of ``subunits`` (id, name) and their manifest into a
+    version's folder; returns the manifest."""
+    wanted = subunits.select(F.col("id").alias("subunit_id"))
+    ledgers = ledger_rows(t, t.employee.join(wanted, "subunit_id", "left_semi"))
+    ledgers.write.partitionBy("subunit_id").parquet(f"{version}/ledgers")
+    counted = _read_ledgers(t.spark, version)
+    manifest = ledger_manifest(t, counted).join(wanted, "subunit_id", "left_semi")
+    manifest.write.parquet(f"{version}/manifest")
+    return t.spark.read.parquet(f"{version}/manifest")
+
+
+def _read_ledgers(spark: SparkSession, version: str) -> DataFrame:
+    # Stated, since a partition column's type would be guessed from its values
+    # and a version without any ledger row has no file to tell the columns.
+    schema = "name string, surname string, patronymic string, position_id bigint, " \
+             "is_full_time boolean, date date, salary double, subunit_id bigint"
+    return spark.read.schema(schema).parquet(f"{version}/ledgers")
+
+
 def publish_ledgers(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Write every subunit's ledger in one pass, then its manifest.
+    """Write every subunit's ledger in one pass, then its manifest, and publish
+    both together; returns the manifest.
 
-    Ledgers go to ``<out>/ledgers`` partitioned by ``subunit_id`` and are
-    replaced whole on a rerun, so a restart leaves no duplicate rows.  The
-    manifest (``<out>/manifest``) is written only after every ledger, and a
-    subunit with an empty ledger is listed there with 0 rows; reading that
-    ledger (``read_ledger``) returns no rows.
+    Until then readers see the ledgers published before.  A subunit with an
+    empty ledger is listed with 0 rows; reading it (``read_ledger``) returns
+    no rows.
     """
     t = Tables(spark, root)
-    staff = t.employee.join(
-        t.subunit.select(F.col("id").alias("subunit_id")), "subunit_id", "left_semi"
-    )
-    ledgers = ledger_rows(t, staff)
-    base = out.rstrip("/")
-    ledgers.write.mode("overwrite").partitionBy("subunit_id").parquet(f"{base}/ledgers")
-    written = spark.read.parquet(f"{base}/ledgers")
-    ledger_manifest(t, written).write.mode("overwrite").parquet(f"{base}/manifest")
-    return spark.read.parquet(f"{base}/manifest")
+    version = new_version(out)
+    manifest = _write_ledgers(t, t.subunit, version)
+    publish_version(spark, out, version)
+    return manifest
 
 
 def read_ledger(spark: SparkSession, out: str, subunit_id: int) -> DataFrame:
     """One published ledger; the filter prunes to its partition."""
-    rows = spark.read.parquet(f"{out.rstrip('/')}/ledgers")
+    rows = _read_ledgers(spark, published_versions(spark, out)[-1])
     return rows.filter(F.col("subunit_id") == F.lit(subunit_id)).select(*LEDGER_COLUMNS)
 
 
@@ -237,6 +252,23 @@ def apply_subunit_change_tables(t: Tables) -> dict[str, DataFrame]:
     }
 
 
+def write_subunit_changes(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Publish the tables after the subunit changes, together with the ledgers
+    of the subunits that have a new name; returns those ledgers' manifest."""
+    before = Tables(spark, root)
+    version = new_version(out)
+    written = {}
+    for name, table in apply_subunit_change_tables(before).items():
+        table.write.parquet(f"{version}/{name}")
+        written[name] = spark.read.parquet(f"{version}/{name}")
+    after = before.override(**written)
+    old = before.subunit.select("id", F.col("name").alias("_old"))
+    renamed = after.subunit.join(old, "id").filter(~F.col("name").eqNullSafe(F.col("_old")))
+    manifest = _write_ledgers(after, renamed, version)
+    publish_version(spark, out, version)
+    return manifest
+
+
 # ------------------------------------------------------------ name clashes
 
 

@@ -35,7 +35,7 @@ from paygrid.functions.columns import (
 from paygrid.operators.keys import lowest_per_key
 from paygrid.plans.cards import distinct_cards, valid_cards
 from paygrid.session import materialize
-from paygrid.sources.sinks import append_with_ids
+from paygrid.sources.sinks import append_rows
 from paygrid.sources.tables import Tables, load_table, read_parquet_or_none
 
 # The first month end after the stored paychecks; the default run date.
@@ -560,7 +560,7 @@ def run_month_end_payroll(
     as_of = require_month_end(as_of)
     current = paycheck_table(spark, root, paycheck_path)
     rows = materialize(payroll_rows(Tables(spark, root).override(paycheck=current), as_of))
-    return append_with_ids(rows, current, paycheck_path, ["employee_id"])
+    return append_rows(rows, "paycheck", current, paycheck_path, ["employee_id"], as_of)
 
 
 def run_payroll_backfill(

@@ -30,7 +30,8 @@ from paygrid.operators.keys import (
     order_bucket,
 )
 from paygrid.operators.blocks import BLOCK_EVENTS, counter_totals, encode_key, settle_in_blocks
-from paygrid.sources.sinks import highest_id
+from paygrid.session import materialize
+from paygrid.sources.sinks import highest_id, write_tables
 from paygrid.sources.tables import Tables
 
 CELL = ["subunit_id", "position_id"]
@@ -194,17 +195,23 @@ def apply_leaves(t: Tables) -> dict[str, DataFrame]:
     verdicts = _leave_verdicts(t).filter("accepted")
     gone = verdicts.select(F.col("employee_id").alias("id")).distinct()
     seated = verdicts.filter("_seated").select(F.col("_sub").alias("subunit_id"), F.col("_pos").alias("position_id"))
-    gone_flag = gone.select(F.col("id").alias("employee_id"), F.lit(True).alias("_gone"))
-    paycheck = t.paycheck.join(gone_flag, "employee_id", "left").withColumn(
-        "employee_id", F.when(F.col("_gone").isNull(), F.col("employee_id"))
-    ).select(*t.paycheck.columns)
     return {
         "employee": t.employee.join(gone, "id", "left_anti"),
         "staffing_chart": _shift_occupancy(t, seated, -1),
-        "employee_card": t.employee_card.join(
-            gone.select(F.col("id").alias("employee_id")), "employee_id", "left_anti"
-        ),
-        "paycheck": paycheck,
+        **_without_leavers(t, gone),
+    }
+
+
+def _without_leavers(t: Tables, gone: DataFrame) -> dict[str, DataFrame]:
+    """Cards without those of the leavers (``id``), and paychecks with theirs
+    unlinked."""
+    leavers = gone.select(F.col("id").alias("employee_id"))
+    paycheck = t.paycheck.join(leavers.withColumn("_gone", F.lit(True)), "employee_id", "left")
+    return {
+        "employee_card": t.employee_card.join(leavers, "employee_id", "left_anti"),
+        "paycheck": paycheck.withColumn(
+            "employee_id", F.when(F.col("_gone").isNull(), F.col("employee_id"))
+        ).select(*t.paycheck.columns),
     }
 
 
@@ -450,6 +457,22 @@ def staff_event_rows(t: Tables) -> DataFrame:
     )
 
 
+def apply_staff_feed(t: Tables) -> dict[str, DataFrame]:
+    """All changed tables after the whole staffing feed: hires added under
+    their new ids, movers in their last cell, leavers gone."""
+    verdicts = materialize(staff_event_verdicts(t))
+    accepted = verdicts.filter("accepted")
+    hires = events_of(t.staff_event, "hire").join(accepted.select("seq"), "seq", "left_semi")
+    hired = assign_ids(hires, ["seq"], highest_id(t.employee)).select(*t.employee.columns)
+    gone = accepted.filter(F.col("kind") == "leave").select(F.col("employee_id").alias("id")).distinct()
+    moved = _apply_last_cells(t, accepted.filter(F.col("kind") == "move"))
+    return {
+        "employee": moved.join(gone, "id", "left_anti").unionByName(hired),
+        "staffing_chart": _apply_seat_changes(t, verdicts),
+        **_without_leavers(t, gone),
+    }
+
+
 def seat_forecast_rows(t: Tables) -> DataFrame:
     """Per charted cell and week of arrival: seats taken and freed by the
     accepted staffing feed, and the occupancy and free seats at week end."""
@@ -502,14 +525,15 @@ def apply_staff_events(spark: SparkSession, root: str) -> DataFrame:
     return staff_event_rows(Tables(spark, root))
 
 
-def write_staffing_changes(spark: SparkSession, root: str, out: str, kind: str) -> dict[str, str]:
-    """Apply one kind of staffing event (``hire``, ``leave`` or ``move``)
-    and write every changed table below ``out``."""
-    from paygrid.sources.sinks import replace_tables
-
-    t = Tables(spark, root)
-    apply = {"hire": apply_hires, "leave": apply_leaves, "move": apply_transfers}[kind]
-    return replace_tables(apply(t), out)
+def write_staffing_changes(
+    spark: SparkSession, root: str, out: str, kind: str | None = None
+) -> dict[str, str]:
+    """Apply the staffing feed, or only its events of one kind (``hire``,
+    ``leave`` or ``move``), and publish every changed table below ``out``;
+    returns where each was written."""
+    apply = {None: apply_staff_feed, "hire": apply_hires, "leave": apply_leaves,
+             "move": apply_transfers}[kind]
+    return write_tables(spark, apply(Tables(spark, root)), out)
 
 
 # ------------------------------------------------- reference SQL (DuckDB)

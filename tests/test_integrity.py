@@ -1,7 +1,10 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from paygrid.plans import integrity
+from paygrid.sources.sinks import with_defaults
 from paygrid.sources.tables import SchemaMismatch, Tables, load_table
 from tests.conftest import assert_same_rows, data_dir, duck_for, spark_rows
 
@@ -96,3 +99,23 @@ def test_delete_propagates_one_level(spark):
     client = integrity.delete_effects(t, "client", [1])
     services = t.service.filter("client_id = 1").count()
     assert client.filter("table_name = 'service'").count() == services
+
+
+def test_written_delete_reads_back(spark, tmp_path):
+    root = data_dir("sf0.001")
+    paths = integrity.write_delete(spark, root, "job_position", [5], str(tmp_path))
+    assert set(paths) == {"job_position", "staffing_chart", "schedule", "employee"}
+    assert spark.read.parquet(paths["job_position"]).filter("id = 5").count() == 0
+    before = Tables(spark, root).employee.collect()
+    after = {r.id: r.position_id for r in spark.read.parquet(paths["employee"]).collect()}
+    assert after == {r.id: None if r.position_id == 5 else r.position_id for r in before}
+
+
+def test_left_out_columns_take_defaults_and_nulls_stay(spark):
+    day = dt.date(2024, 4, 1)
+    rows = spark.createDataFrame([(1, 8.0)], "employee_id long, hours_worked double")
+    assert with_defaults(rows, "employee_card", day).collect() == [(1, day, 8.0)]
+    undated = rows.withColumn("date", F.lit(None))
+    assert with_defaults(undated, "employee_card", day).collect() == [(1, None, 8.0)]
+    seats = spark.createDataFrame([(1, 2, 3)], "subunit_id long, position_id long, quantity int")
+    assert with_defaults(seats, "staffing_chart", day).first()["occupied"] == 0

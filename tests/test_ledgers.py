@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paygrid.plans import ledgers
+from paygrid.sources.sinks import read_published
 from paygrid.sources.tables import Tables
 from tests.conftest import assert_same_rows, data_dir, duck_for, spark_rows
 from tests.models import replay_subunit_changes
@@ -76,3 +77,27 @@ def test_published_ledgers_read_back(spark, tmp_path):
         assert back.count() == n
         direct = ledgers.subunit_ledger(spark, root, sid)
         assert spark_rows(back) == spark_rows(direct)
+
+
+def test_written_subunit_changes_read_back(spark, tmp_path):
+    root = data_dir("sf0.01")
+    out = str(tmp_path / "changes")
+    _, names = replay_subunit_changes(duck_for(root))
+    manifest = ledgers.write_subunit_changes(spark, root, out).collect()
+    assert {r.id: r.name for r in read_published(spark, out, "subunit").collect()} == names
+    old = {r.id: r.name for r in Tables(spark, root).subunit.collect()}
+    assert {r.subunit_id: r.ledger_name for r in manifest} == {
+        i: f"{name}_subunit" for i, name in names.items() if name != old[i]}
+    for r in manifest[:3]:
+        assert spark_rows(ledgers.read_ledger(spark, out, r.subunit_id)) == spark_rows(
+            ledgers.subunit_ledger(spark, root, r.subunit_id))
+
+
+def test_stopped_publication_leaves_the_old_ledgers(spark, tmp_path):
+    root = data_dir("sf0.001")
+    out = str(tmp_path / "ledgers")
+    ledgers.publish_ledgers(spark, root, out)
+    before = spark_rows(ledgers.read_ledger(spark, out, 1))
+    # A later run that stopped after part of its ledgers.
+    spark.range(1).write.parquet(f"{out}/versions/stopped/ledgers/subunit_id=1")
+    assert spark_rows(ledgers.read_ledger(spark, out, 1)) == before

@@ -147,3 +147,29 @@ def test_seat_forecast_ends_at_the_replayed_chart(spark, scale):
         last[(r.subunit_id, r.position_id)] = r.occupied
     for cell, (qty, occ) in final.items():
         assert last.get(cell, start[cell][1]) == occ
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_whole_feed_applied_to_every_table(spark, tmp_path, scale):
+    from tests.models import replay_staff_events
+
+    root = data_dir(scale)
+    t = Tables(spark, root)
+    paths = staffing.write_staffing_changes(spark, root, str(tmp_path))
+    cells = {r.id: (r.subunit_id, r.position_id) for r in t.employee.collect()}
+    gone = set()
+    verdicts = staffing.apply_staff_events(spark, root).filter("accepted").collect()
+    for r in sorted(verdicts, key=lambda r: r.seq):
+        if r.kind == "leave":
+            del cells[r.employee_id]
+            gone.add(r.employee_id)
+        else:
+            cells[r.employee_id] = (r.subunit_id, r.position_id)
+    employee = spark.read.parquet(paths["employee"]).collect()
+    assert {r.id: (r.subunit_id, r.position_id) for r in employee} == cells
+    assert len(employee) == len(cells)
+    _, final = replay_staff_events(duck_for(root), with_chart=True)
+    chart = staffing.chart_cells(spark.read.parquet(paths["staffing_chart"])).collect()
+    written = {(r.subunit_id, r.position_id): r.occupied for r in chart}
+    assert {cell: written[cell] for cell in final} == {cell: occ for cell, (_, occ) in final.items()}
+    assert not gone & {r.employee_id for r in spark.read.parquet(paths["employee_card"]).collect()}
