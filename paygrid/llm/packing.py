@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
+from paygrid.llm.workers import returns_memory
 from paygrid.session import materialize
 
 REMEMBERED = 500_000  # words whose ids a worker keeps between batches
@@ -111,6 +112,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int,
     kind = docs.schema["doc_id"].dataType.simpleString()
     end = np.array([end_id], dtype="<u4").tobytes()
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, task = WordIds(tokenizer_file), TaskContext.get().partitionId()
         turns = np.zeros(capacity + 1, dtype=np.int64)
@@ -265,6 +267,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int = 1, capacity: int =
     before = counts.select("task", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
+    @returns_memory
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             length, number = batch.column(3).to_numpy(), batch.column(5).to_numpy()

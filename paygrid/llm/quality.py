@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from paygrid.llm.learning import Adam, Rows, calibrate, list_column, sigmoid
 from paygrid.llm.texts import Chunk, chunks, mix, sums
+from paygrid.llm.workers import returns_memory
 
 SYMBOLS = b"#*$%&|<>"
 LEAST_WORDS = 20
@@ -170,6 +171,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 4000) ->
     return QualityModel(weights, slope, offset)
 
 
+@returns_memory
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Distinct features of each labelled text and their share of its n-grams."""
     for batch in batches:
@@ -210,6 +212,7 @@ def judge_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch.column(1)):
@@ -231,6 +234,7 @@ def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> D
     """The documents that pass, with all their columns unchanged."""
     at = docs.columns.index("text")
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch.column(at)):

@@ -31,12 +31,13 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from paygrid.llm.texts import Chunk, chunks, mix
+from paygrid.llm.workers import returns_memory
 from paygrid.session import materialize
 
 LENGTH = 100
 GRAM = 32
 # Bytes of cells that are put in suffix order at once.
-SORTED_BYTES = 4 << 20
+SORTED_BYTES = 1 << 20
 
 
 def cells(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -66,6 +67,7 @@ def cells(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
     return best[starts], chunk.hashes(starts, starts + widths + LENGTH - 1), starts, widths
 
 
+@returns_memory
 def _spread_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cells of all documents; those repeated within a batch become known runs."""
     for batch in batches:
@@ -115,6 +117,7 @@ def _sifted_cells(docs: DataFrame) -> DataFrame:
     )
 
 
+@returns_memory
 def _cut_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of each listed cell."""
     for batch in batches:
@@ -173,6 +176,7 @@ def earlier_matches(ranks: np.ndarray, order: np.ndarray) -> np.ndarray:
     return found
 
 
+@returns_memory
 def _compare_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Strings of first cells that also start earlier; rows sorted by anchor and position."""
     anchors, docs, starts, contents, held = [], [], [], [], 0
@@ -277,6 +281,7 @@ def measure_repeats(docs: DataFrame) -> DataFrame:
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
@@ -302,6 +307,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     up to date.  Characters cut in part are dropped.  Documents of which nothing
     is left go; documents that were empty before stay.
     """
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1).cast(pa.large_string()).cast(pa.large_binary())

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paygrid.llm.components import connected_components
+from paygrid.llm.workers import returns_memory
 from paygrid.session import materialize
 
 SHINGLE_WORDS = 3
@@ -53,6 +54,7 @@ def fingerprint_texts(docs: DataFrame) -> DataFrame:
     """doc_id and 64-bit fingerprint (as a signed number) of every whole text."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1).cast(pa.large_string()).cast(pa.large_binary())
@@ -148,6 +150,7 @@ def _compare(most_bits: int):
         return pa.RecordBatch.from_arrays([pa.array(pairs[0].astype(np.int64)),
                                            pa.array(pairs[1].astype(np.int64))], names=["a", "b"])
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [np.zeros(0, t) for t in (np.int64, np.uint64, np.int64, bool)]
         for batch in batches:
@@ -175,6 +178,7 @@ def near_links(marks: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     if most_bits > 3:
         raise ValueError("anchors cover distances up to 3 bits")
 
+    @returns_memory
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             mark, doc = batch.column(0).to_numpy(), batch.column(1).to_numpy()
