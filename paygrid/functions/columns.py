@@ -66,11 +66,6 @@ def is_month_end(date: str | Column) -> Column:
     return d == F.last_day(d)
 
 
-def same_month(date: str | Column, as_of: dt.date) -> Column:
-    """True when ``date`` falls in the calendar month (and year) of ``as_of``."""
-    return month_start(date) == F.lit(as_of.replace(day=1))
-
-
 def utc_day(ts: str | Column) -> Column:
     """The UTC calendar date of an instant, whatever the session time zone."""
     return F.date_from_unix_date(

@@ -5,8 +5,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from paygrid.plans import payroll, staffing, timecards
+from paygrid.plans import attendance, payroll, shifts, staffing, timecards
 from paygrid.sources.tables import Tables
+from tests.conftest import spark_rows
 
 D = dt.date
 EMP = ("id long, name string, surname string, patronymic string, subunit_id long, "
@@ -151,3 +152,53 @@ def test_card_quota_leave_and_unknown_hours(tables):
     got = {r.seq: r.reason for r in timecards.daily_admission_rows(t).collect()}
     assert got == {1: None, 2: "unique", 3: None, 4: "shift_full", 5: None, 6: "no_position",
                    7: "wrong_day", 8: None, 9: "unique", 10: "check", 11: "shift_full"}
+
+
+def test_leave_balance_by_hand(tables):
+    t = tables(
+        job_position=[(1, "Clerk", 100, 20000, 2)],
+        employee=[(1, "A", "B", "C", 1, 1, True), (2, "A", "B", "C", 1, None, True)],
+        employee_card=[
+            (1, 1, D(2024, 3, 4), 0.0), (1, 1, D(2024, 3, 4), 0.0),  # exported twice
+            (2, 1, D(2024, 3, 5), 0.0), (3, 1, D(2024, 3, 5), 8.0),  # the first card counts: leave
+            (4, 1, D(2024, 3, 6), 8.0), (5, 1, D(2024, 3, 6), 0.0),  # the first card counts: work
+            (6, 1, D(2024, 3, 7), 0.0),
+            (7, 1, None, 0.0),
+            (8, 1, D(2023, 12, 29), 0.0),
+            (9, 2, D(2024, 1, 2), 0.0),  # no position, so no allowance
+            (10, 3, D(2024, 1, 2), 0.0),  # unknown employee
+        ])
+    assert spark_rows(attendance.leave_balance_rows(t)) == [
+        (1, 2023, 1, 2, 1), (1, 2024, 3, 2, -1), (2, 2024, 1, None, None)]
+
+
+def test_salary_changes_by_hand(tables):
+    january, march, april = D(2024, 1, 31), D(2024, 3, 31), D(2024, 4, 30)
+    t = tables(
+        employee=[(1, "A", "B", "C", 1, 1, True)],
+        paycheck=[
+            (1, 1, january, 100.0), (2, 1, january, 900.0),  # a second cheque for the month
+            (3, 1, D(2024, 2, 15), 50.0),  # not a month end
+            (4, 1, march, 130.0), (5, 1, april, None), (6, 1, None, 5.0),
+            (7, 2, january, 1.0),  # unknown employee
+        ])
+    assert spark_rows(payroll.salary_change_rows(t)) == [
+        (1, january, 100.0, None, None, None),
+        (1, march, 130.0, january, 100.0, 30.0),
+        (1, april, None, march, 130.0, None)]
+
+
+def test_quota_utilization_by_hand(tables):
+    t = tables(
+        employee=[(1, "A", "B", "C", 1, 1, True), (2, "A", "B", "C", 1, 1, True),
+                  (3, "A", "B", "C", 2, 1, True)],
+        schedule=[(1, 1, 1, 1, 1), (2, 1, 1, 1, 5),  # the first quota counts
+                  (3, 2, 1, 1, 1), (4, 3, 1, 1, 2), (5, 0, 1, 1, 3), (6, 1, None, 1, 3)],
+        employee_card=[
+            (1, 1, D(2024, 3, 4), 8.0), (2, 2, D(2024, 3, 4), 8.0),  # Monday, two at work
+            (3, 1, D(2024, 3, 11), 0.0),  # Monday, on leave
+            (4, 3, D(2024, 3, 18), 8.0),  # Monday, another subunit
+            (5, 1, D(2024, 3, 5), None), (6, 2, D(2024, 3, 5), 4.0),  # Tuesday
+        ])
+    assert spark_rows(shifts.quota_utilization_rows(t)) == [
+        (1, 1, 1, 1, 3, 0.666667, 2, 1), (1, 1, 2, 1, 1, 1.0, 1, 0), (1, 1, 3, 2, 0, 0.0, 0, 0)]
