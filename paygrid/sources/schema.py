@@ -40,7 +40,6 @@ class Reference:
 
     column: str
     parent: str
-    on_delete: str  # "cascade" or "set_null"
 
 
 @dataclass(frozen=True)
@@ -73,7 +72,7 @@ TABLES: dict[str, TableSpec] = {
         required=("employee_id",),
         rules=(ValueRule("hours_worked", lambda: _between("hours_worked", 0, 24)),),
         unique_keys=(("date", "employee_id"),),
-        references=(Reference("employee_id", "employee", "cascade"),),
+        references=(Reference("employee_id", "employee"),),
         defaults={"date": "as_of"},
     ),
     "employee": TableSpec(
@@ -89,8 +88,8 @@ TABLES: dict[str, TableSpec] = {
         ),
         required=("name", "surname", "patronymic", "is_full_time"),
         references=(
-            Reference("subunit_id", "subunit", "set_null"),
-            Reference("position_id", "job_position", "set_null"),
+            Reference("subunit_id", "subunit"),
+            Reference("position_id", "job_position"),
         ),
     ),
     "job_position": TableSpec(
@@ -121,7 +120,7 @@ TABLES: dict[str, TableSpec] = {
         (("id", LONG), ("employee_id", LONG), ("date", DATE), ("salary", DOUBLE)),
         rules=(ValueRule("salary", lambda: F.col("salary") >= 0),),
         unique_keys=(("date", "employee_id"),),
-        references=(Reference("employee_id", "employee", "set_null"),),
+        references=(Reference("employee_id", "employee"),),
     ),
     "staffing_chart": TableSpec(
         "staffing_chart",
@@ -142,8 +141,8 @@ TABLES: dict[str, TableSpec] = {
         ),
         unique_keys=(("subunit_id", "position_id"),),
         references=(
-            Reference("subunit_id", "subunit", "cascade"),
-            Reference("position_id", "job_position", "cascade"),
+            Reference("subunit_id", "subunit"),
+            Reference("position_id", "job_position"),
         ),
         defaults={"occupied": 0},
     ),
@@ -176,8 +175,8 @@ TABLES: dict[str, TableSpec] = {
         ),
         unique_keys=(("description",),),
         references=(
-            Reference("subunit_id", "subunit", "set_null"),
-            Reference("client_id", "client", "set_null"),
+            Reference("subunit_id", "subunit"),
+            Reference("client_id", "client"),
         ),
         defaults={"date": "as_of"},
     ),
@@ -194,8 +193,8 @@ TABLES: dict[str, TableSpec] = {
         rules=(ValueRule("week_day", lambda: _between("week_day", 1, 7)),),
         unique_keys=(("week_day", "subunit_id", "position_id"),),
         references=(
-            Reference("subunit_id", "subunit", "cascade"),
-            Reference("position_id", "job_position", "cascade"),
+            Reference("subunit_id", "subunit"),
+            Reference("position_id", "job_position"),
         ),
     ),
 }
