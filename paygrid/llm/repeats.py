@@ -67,6 +67,29 @@ def cells(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
     return best[starts], chunk.hashes(starts, starts + widths + LENGTH - 1), starts, widths
 
 
+def first_and_known(content: np.ndarray, doc: np.ndarray, start: np.ndarray,
+                    width: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first of each set of equal cells, and where the others form runs.
+
+    Returns the first cells, the cells that begin a run of repeats, and the
+    runs' widths.  Cells at one place, from rows that share a doc_id, are the
+    same cell and do not repeat each other.
+    """
+    order = np.lexsort((start, doc, content))
+    opens = np.ones(len(order), dtype=bool)
+    opens[1:] = content[order[1:]] != content[order[:-1]]
+    first = order[opens]
+    model = first[np.cumsum(opens) - 1]
+    known = np.zeros(len(order), dtype=bool)
+    known[order] = (doc[order] != doc[model]) | (start[order] != start[model])
+    # Adjacent known cells of a document form one run.
+    at = np.flatnonzero(known)
+    begins = np.ones(len(at), dtype=bool)
+    begins[1:] = (doc[at[1:]] != doc[at[:-1]]) | (start[at[1:]] != start[at[:-1]] + width[at[:-1]])
+    totals = np.add.reduceat(width[at], np.flatnonzero(begins)) if len(at) else width[:0]
+    return np.sort(first), at[begins], totals
+
+
 @returns_memory
 def _spread_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cells of all documents; those repeated within a batch become known runs."""
@@ -80,16 +103,7 @@ def _spread_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         if not parts:
             continue
         anchor, content, doc, start, width = (np.concatenate(column) for column in zip(*parts))
-        order = np.lexsort((start, doc, content))
-        known = np.zeros(len(order), dtype=bool)
-        known[order[1:]] = content[order[1:]] == content[order[:-1]]
-        # Adjacent known cells of a document form one run.
-        at = np.flatnonzero(known)
-        begins = np.ones(len(at), dtype=bool)
-        begins[1:] = (doc[at[1:]] != doc[at[:-1]]) | (start[at[1:]] != start[at[:-1]] + width[at[:-1]])
-        runs = at[begins]
-        totals = np.add.reduceat(width[at], np.flatnonzero(begins)) if len(at) else width[:0]
-        new = np.flatnonzero(~known)
+        new, runs, totals = first_and_known(content, doc, start, width)
         yield pa.RecordBatch.from_arrays([
             pa.array(np.concatenate([anchor[new], mix(doc[runs].view(np.uint64))]).view(np.int64)),
             pa.array(np.concatenate([content[new], content[runs]]).view(np.int64)),
@@ -106,11 +120,13 @@ CELL = "anchor bigint, content bigint, doc_id bigint, place bigint"
 def _sifted_cells(docs: DataFrame) -> DataFrame:
     """Repeated cells, and first cells whose anchor has other contents too."""
     found = docs.select("doc_id", "text").mapInArrow(_spread_cells, CELL)
-    anchor = Window.partitionBy("anchor")
-    earlier = F.lag("content").over(anchor.orderBy("content", "doc_id", "place"))
+    anchor = Window.partitionBy("anchor").orderBy("content", "doc_id", "place").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    equal = Window.partitionBy("anchor", "content").orderBy("doc_id", "place")
     return (
-        found.withColumn("repeats", (F.col("place") % 2 == 1) | F.coalesce(earlier == F.col("content"), F.lit(False)))
-        .withColumn("least", F.min("content").over(anchor)).withColumn("most", F.max("content").over(anchor))
+        found.withColumn("least", F.min("content").over(anchor)).withColumn("most", F.max("content").over(anchor))
+        # Cells at one place, from rows that share a doc_id, have the same rank.
+        .withColumn("repeats", (F.col("place") % 2 == 1) | (F.rank().over(equal) > 1))
         .where("repeats or least != most")
         .select("anchor", "doc_id", F.shiftright("place", 32).cast("int").alias("start"),
                 (F.shiftright("place", 1) % (1 << 31)).cast("int").alias("width"), "repeats")
@@ -180,6 +196,7 @@ def earlier_matches(ranks: np.ndarray, order: np.ndarray) -> np.ndarray:
 def _compare_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Strings of first cells that also start earlier; rows sorted by anchor and position."""
     anchors, docs, starts, contents, held = [], [], [], [], 0
+    last = None
     seen: tuple = (None, np.zeros(0, np.uint64))
 
     def sort():
@@ -218,6 +235,9 @@ def _compare_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
     for batch in batches:
         for anchor, doc, start, content in zip(*(column.to_pylist() for column in batch.columns)):
+            if last == (anchor, doc, start):  # from another row with this doc_id
+                continue
+            last = anchor, doc, start
             if held >= SORTED_BYTES:
                 yield sort()
                 anchors, docs, starts, contents, held = [], [], [], [], 0

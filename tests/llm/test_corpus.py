@@ -80,6 +80,15 @@ def test_repeats_equal_brute_force(docs, rows):
         assert got[doc_id] == (len(gone), hashlib.sha256(kept).hexdigest()), doc_id
 
 
+def test_rows_that_share_a_doc_id_do_not_repeat_each_other(spark):
+    text = " ".join(f"word{i * i}" for i in range(200))
+    twice = [(1, text), (1, text), (2, "other " + text[:500] + "| end")]
+    for parts in (1, 3):  # within a batch, and across batches
+        docs = spark.createDataFrame(twice, "doc_id long, text string").repartition(parts)
+        got = sorted((r.doc_id, r.n_removed) for r in repeats.measure_repeats(docs).collect())
+        assert got == [(1, 0), (1, 0), (2, 500)]
+
+
 def test_near_groups_equal_brute_force(docs, rows):
     marks = {i: simhash.fingerprint((t or "").encode()) for i, t, *_ in rows}
     group = {i: i for i in marks}
