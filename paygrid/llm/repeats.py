@@ -16,6 +16,12 @@ at the ends of repeated passages, are compared string by string: their
 positions are put in suffix order, and the previous and next smaller text
 positions there give each one's longest earlier match (the longest previous
 factor).  Where it reaches LENGTH bytes the string repeats.
+
+*Crowded anchors.*  A passage that very many documents share has different
+neighbours in each, so its edges give one anchor very many different cells.
+No single task gets them all: cells seen to share an anchor are spread by
+their content, and those of an anchor with more than MOST_CELLS are taken apart
+into strings, which are spread and compared by the hash of all their bytes.
 """
 
 from __future__ import annotations
@@ -25,6 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,6 +45,8 @@ LENGTH = 100
 GRAM = 32
 # Bytes of cells that are put in suffix order at once.
 SORTED_BYTES = 1 << 20
+# Different cells of one anchor that are put in suffix order together.
+MOST_CELLS = 1000
 
 
 def cells(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -92,7 +101,12 @@ def first_and_known(content: np.ndarray, doc: np.ndarray, start: np.ndarray,
 
 @returns_memory
 def _spread_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cells of all documents; those repeated within a batch become known runs."""
+    """Cells of all documents; those repeated within a batch become known runs.
+
+    Of different cells that share an anchor within a batch, two stay with it to
+    tell other batches.  The rest need no telling: they are keyed by anchor and
+    content together, and carry the anchor in place of the content.
+    """
     for batch in batches:
         parts = []
         ids = batch.column(0).to_numpy()
@@ -104,17 +118,26 @@ def _spread_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             continue
         anchor, content, doc, start, width = (np.concatenate(column) for column in zip(*parts))
         new, runs, totals = first_and_known(content, doc, start, width)
+        place = start[new] << 32 | width[new] << 1
+        key, value = anchor[new], content[new]
+        order = np.lexsort((value, key))
+        same = key[order[1:]] == key[order[:-1]]
+        apart = order[1:-1][same[1:] & same[:-1]]
+        place[apart] |= APART
+        key[apart], value[apart] = mix(key[apart] ^ mix(value[apart])), key[apart]
         yield pa.RecordBatch.from_arrays([
-            pa.array(np.concatenate([anchor[new], mix(doc[runs].view(np.uint64))]).view(np.int64)),
-            pa.array(np.concatenate([content[new], content[runs]]).view(np.int64)),
+            pa.array(np.concatenate([key, mix(doc[runs].view(np.uint64))]).view(np.int64)),
+            pa.array(np.concatenate([value, content[runs]]).view(np.int64)),
             pa.array(np.concatenate([doc[new], doc[runs]])),
-            pa.array(np.concatenate([start[new] << 32 | width[new] << 1, start[runs] << 32 | totals << 1 | 1])),
+            pa.array(np.concatenate([place, start[runs] << 32 | totals << 1 | 1])),
         ], names=["anchor", "content", "doc_id", "place"])
 
 
 # ``place`` packs a cell's first string, its number of strings and whether it is
 # known to repeat; millions of such rows are shuffled, so they are kept short.
+# It is negative if the cell is keyed apart from its anchor.
 CELL = "anchor bigint, content bigint, doc_id bigint, place bigint"
+APART = np.int64(-1 << 63)
 
 
 def _sifted_cells(docs: DataFrame) -> DataFrame:
@@ -127,30 +150,59 @@ def _sifted_cells(docs: DataFrame) -> DataFrame:
         found.withColumn("least", F.min("content").over(anchor)).withColumn("most", F.max("content").over(anchor))
         # Cells at one place, from rows that share a doc_id, have the same rank.
         .withColumn("repeats", (F.col("place") % 2 == 1) | (F.rank().over(equal) > 1))
-        .where("repeats or least != most")
-        .select("anchor", "doc_id", F.shiftright("place", 32).cast("int").alias("start"),
-                (F.shiftright("place", 1) % (1 << 31)).cast("int").alias("width"), "repeats")
+        .where("repeats or least != most or place < 0")
+        .select(F.when(F.col("place") < 0, F.col("content")).otherwise(F.col("anchor")).alias("anchor"), "doc_id",
+                F.shiftright("place", 32).bitwiseAND((1 << 31) - 1).cast("int").alias("start"),
+                F.shiftright("place", 1).bitwiseAND((1 << 31) - 1).cast("int").alias("width"), "repeats")
     )
 
 
+# What is compared: cells by their bytes, and strings of crowded anchors (no
+# bytes) by their hash, which is their anchor here.  ``run`` is the width of a run
+# that is already known to repeat, else 0.
+PIECE = "anchor bigint, doc_id bigint, start int, run int, content binary"
+
+
 @returns_memory
 def _cut_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of each listed cell."""
+    """The bytes of each listed cell, or the strings of one with a crowded anchor."""
+    def pieces(anchor, doc, start, run, content):
+        return pa.RecordBatch.from_arrays(
+            [pa.array(anchor), pa.array(doc), pa.array(start.astype(np.int32)), pa.array(run.astype(np.int32)),
+             content], names=["anchor", "doc_id", "start", "run", "content"])
+
     for batch in batches:
         lists = batch.column(2)
         cell = lists.flatten()
         sizes = np.diff(lists.offsets.to_numpy())
         anchor, start, width = (cell.field(k).to_numpy() for k in range(3))
+        crowded = cell.field(3).to_numpy(zero_copy_only=False)
         owner = np.repeat(np.arange(len(batch)), sizes)
+        doc = batch.column(0).to_numpy()[owner]
         texts = [text.as_py() for text in batch.column(1).cast(pa.large_string()).cast(pa.large_binary())]
-        for first in range(0, len(owner), 50_000):
-            part = slice(first, first + 50_000)
-            content = [texts[o][s: s + w + LENGTH - 1]
-                       for o, s, w in zip(owner[part].tolist(), start[part].tolist(), width[part].tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor[part]), batch.column(0).take(pa.array(owner[part])),
-                 pa.array(start[part]), pa.array(content, pa.binary())],
-                names=["anchor", "doc_id", "start", "content"])
+
+        def cut(part):
+            return [texts[o][s: s + w + LENGTH - 1]
+                    for o, s, w in zip(owner[part].tolist(), start[part].tolist(), width[part].tolist())]
+
+        whole, split = np.flatnonzero(~crowded), np.flatnonzero(crowded)
+        for first in range(0, len(whole), 50_000):
+            part = whole[first: first + 50_000]
+            yield pieces(anchor[part], doc[part], start[part], np.zeros(len(part)), pa.array(cut(part), pa.binary()))
+        for first in range(0, len(split), 10_000):
+            part = split[first: first + 10_000]
+            data = np.frombuffer(b"".join(cut(part)), dtype=np.uint8)
+            widths = width[part].astype(np.int64)
+            at = np.arange(widths.sum())
+            inside = at - np.repeat(np.cumsum(widths) - widths, widths)
+            at += np.repeat(np.arange(len(part)) * (LENGTH - 1), widths)
+            strings = Chunk(0, data, np.array([0, len(data)])).hashes(at, at + LENGTH)
+            docs, starts = np.repeat(doc[part], widths), np.repeat(start[part], widths) + inside
+            new, runs, totals = first_and_known(strings, docs, starts, np.ones(len(at), np.int64))
+            both = np.concatenate([new, runs])
+            yield pieces(np.concatenate([strings[new], mix(docs[runs].view(np.uint64))]).view(np.int64),
+                         docs[both], starts[both], np.concatenate([np.zeros(len(new)), totals]),
+                         pa.nulls(len(both), pa.binary()))
 
 
 def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
@@ -194,14 +246,18 @@ def earlier_matches(ranks: np.ndarray, order: np.ndarray) -> np.ndarray:
 
 @returns_memory
 def _compare_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Strings of first cells that also start earlier; rows sorted by anchor and position."""
+    """Strings that also start earlier; rows sorted by anchor and position."""
     anchors, docs, starts, contents, held = [], [], [], [], 0
     last = None
-    seen: tuple = (None, np.zeros(0, np.uint64))
+    opened = (None, 0, 0)  # hash and first place of the latest string
+
+    def found_runs(doc, start, width):
+        return pa.RecordBatch.from_arrays(
+            [pa.array(doc), pa.array(start.astype(np.int32)), pa.array(width.astype(np.int32))],
+            names=["doc_id", "start", "width"])
 
     def sort():
-        """Compare the gathered cells, and with what an open group had before."""
-        nonlocal seen
+        """Compare the gathered cells, which are all those of their anchors."""
         data = np.frombuffer(b"".join(contents), dtype=np.uint8)
         sizes = np.array([len(c) for c in contents], dtype=np.int64)
         begins = np.cumsum(sizes) - sizes
@@ -214,31 +270,31 @@ def _compare_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         by_place = np.lexsort((start, doc))
         changes = (np.diff(doc[by_place]) != 0) | (np.diff(start[by_place]) != 0)
         position[by_place] = np.concatenate([[0], np.cumsum(changes)])
-        found = earlier_matches(suffix_ranks(data, LENGTH)[at], position)
-        own = np.array(anchors)[cell] == anchors[-1]
-        text = Chunk(0, data, np.array([0, len(data)]))
-        strings = text.hashes(at[own], at[own] + LENGTH)
-        if seen[0] == anchors[0]:
-            early = np.array(anchors)[cell] == anchors[0]
-            found[early] |= np.isin(text.hashes(at[early], at[early] + LENGTH), seen[1])
-        if seen[0] == anchors[-1]:
-            strings = np.concatenate([seen[1], strings])
-        seen = anchors[-1], np.unique(strings)
-        hits = np.flatnonzero(found)
+        hits = np.flatnonzero(earlier_matches(suffix_ranks(data, LENGTH)[at], position))
         first = np.ones(len(hits), dtype=bool)
         first[1:] = (cell[hits[1:]] != cell[hits[:-1]]) | (hits[1:] != hits[:-1] + 1)
         runs = np.flatnonzero(first)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(doc[hits[runs]]), pa.array(start[hits[runs]].astype(np.int32)),
-             pa.array(np.diff(np.append(runs, len(hits))).astype(np.int32))],
-            names=["doc_id", "start", "width"])
+        return found_runs(doc[hits[runs]], start[hits[runs]], np.diff(np.append(runs, len(hits))))
 
     for batch in batches:
-        for anchor, doc, start, content in zip(*(column.to_pylist() for column in batch.columns)):
+        whole = batch.column(4).is_valid()
+        strings = batch.filter(pc.invert(whole))
+        if len(strings):
+            string, doc, start, run = (strings.column(k).to_numpy() for k in range(4))
+            opens = np.append(True, string[1:] != string[:-1])
+            first = np.flatnonzero(opens)[np.cumsum(opens) - 1]
+            first_doc, first_start = doc[first], start[first]
+            if opened[0] == string[0]:
+                first_doc[first == 0], first_start[first == 0] = opened[1:]
+            opened = string[-1], first_doc[-1], first_start[-1]
+            hits = (run > 0) | (doc != first_doc) | (start != first_start)
+            yield found_runs(doc[hits], start[hits], np.maximum(run[hits], 1))
+        cells = batch.filter(whole)
+        for anchor, doc, start, content in zip(*(cells.column(k).to_pylist() for k in (0, 1, 2, 4))):
             if last == (anchor, doc, start):  # from another row with this doc_id
                 continue
             last = anchor, doc, start
-            if held >= SORTED_BYTES:
+            if held >= SORTED_BYTES and anchor != anchors[-1]:
                 yield sort()
                 anchors, docs, starts, contents, held = [], [], [], [], 0
             anchors.append(anchor)
@@ -250,6 +306,16 @@ def _compare_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield sort()
 
 
+def _pieces(known: DataFrame, contested: DataFrame) -> DataFrame:
+    """What is left to compare, keyed so that no anchor has many rows."""
+    crowded = contested.groupBy("anchor").count().where(F.col("count") > MOST_CELLS).select(
+        "anchor", F.lit(True).alias("crowded"))
+    # One row for over MOST_CELLS cells: small enough for every task, so that no task gets all cells of an anchor.
+    listed = contested.join(F.broadcast(crowded), "anchor", "left").groupBy("doc_id").agg(F.collect_set(
+        F.struct("anchor", "start", "width", F.coalesce("crowded", F.lit(False)).alias("crowded"))).alias("cells"))
+    return known.join(listed, "doc_id").select("doc_id", "text", "cells").mapInArrow(_cut_cells, PIECE)
+
+
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """Runs of strings that also start earlier: doc_id, and start and width.
 
@@ -258,11 +324,8 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     known = docs.where("doc_id is not null and octet_length(text) >= " + str(LENGTH)).select(
         F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     sifted = materialize(_sifted_cells(known))
-    contested = sifted.where("not repeats").groupBy("doc_id").agg(
-        F.collect_list(F.struct("anchor", "start", "width")).alias("cells"))
     compared = (
-        known.join(contested, "doc_id")
-        .mapInArrow(_cut_cells, "anchor bigint, doc_id bigint, start int, content binary")
+        _pieces(known, sifted.where("not repeats"))
         .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
         .mapInArrow(_compare_cells, "doc_id bigint, start int, width int")
     )

@@ -67,9 +67,13 @@ def test_packing_keeps_every_token_and_fills_sequences_without_gaps(docs, rows):
 
 
 def test_repeats_equal_brute_force(docs, rows):
+    _check_repeats(docs, [(doc_id, text) for doc_id, text, *_ in rows])
+
+
+def _check_repeats(docs, rows):
     got = {r.doc_id: (r.n_removed, r.kept_sha256) for r in repeats.measure_repeats(docs).collect()}
     seen = set()
-    for doc_id, text, *_ in rows:
+    for doc_id, text in rows:
         data = (text or "").encode()
         gone = set()
         for i in range(len(data) - 99):
@@ -80,6 +84,19 @@ def test_repeats_equal_brute_force(docs, rows):
         assert got[doc_id] == (len(gone), hashlib.sha256(kept).hexdigest()), doc_id
 
 
+def test_passage_of_very_many_documents_is_spread(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "MOST_CELLS", 20)
+    random = np.random.default_rng(3)
+    ends = [" ".join(map(str, random.integers(0, 4, 60))) for _ in range(600)]
+    texts = [(i, ends[i] + SHARED + ends[-i // 2]) for i in range(300)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    _check_repeats(docs, texts)
+    cells = docs.mapInArrow(repeats._spread_cells, repeats.CELL)
+    assert cells.groupBy("anchor").count().agg(F.max("count")).first()[0] <= 6  # two of each batch
+    pieces = repeats._pieces(docs, repeats._sifted_cells(docs).where("not repeats"))
+    assert pieces.groupBy("anchor").count().agg(F.max("count")).first()[0] <= 20
+
+
 def test_rows_that_share_a_doc_id_do_not_repeat_each_other(spark):
     text = " ".join(f"word{i * i}" for i in range(200))
     twice = [(1, text), (1, text), (2, "other " + text[:500] + "| end")]
