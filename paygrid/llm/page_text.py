@@ -33,6 +33,8 @@ HIDDEN = frozenset((
     "script style noscript template title textarea select button svg math iframe object canvas audio video head"
 ).split())
 RAW = frozenset("script style textarea title".split())
+# Elements that a head may hold; any other, or text, ends a head left open.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 # Elements that an opening tag of the same kind, or of a block for p, closes.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}, "option": {"option"}}
@@ -43,6 +45,14 @@ _NAMES = re.compile(r"""(?:^|\s)(class|id|role|data-main)\s*=\s*(?:"([^"]*)"|'([
 _PARTS = re.compile(r"[a-z]+")
 
 
+def _close_head(stack: list[tuple[str, int]]) -> tuple[int, int]:
+    """Close an open head; returns how many hidden elements and links end with it."""
+    place = next((i for i, (name, _) in enumerate(stack) if name == "head"), len(stack))
+    closed = [name for name, _ in stack[place:]]
+    del stack[place:]
+    return sum(name in HIDDEN for name in closed), closed.count("a")
+
+
 class Page:
     """The block elements of a page and the runs of text inside them."""
 
@@ -59,6 +69,8 @@ class Page:
         while at < length:
             tag = _TAG.search(source, at)
             text = source[at: tag.start() if tag else length]
+            if hidden and stack[-1][0] == "head" and text.strip():
+                hidden -= _close_head(stack)[0]
             if text and not hidden:
                 node = stack[-1][1]
                 if fresh or self.runs[-1][0] != node:
@@ -82,6 +94,9 @@ class Page:
                     del stack[place:]
                     fresh |= name not in INLINE
                 continue
+            if hidden and (name == "body" or stack[-1][0] == "head" and name not in IN_HEAD):
+                ended, links = _close_head(stack)
+                hidden, in_link = hidden - ended, in_link - links
             if name in VOID:
                 fresh |= name not in INLINE
                 continue

@@ -214,6 +214,13 @@ def test_main_text_on_layouts_not_trained_on(spark):
     assert {r.page_id: r.n_chars for r in page_text.extract_main_text(odd, model).collect()}[1] == 0
 
 
+def test_head_without_end_tag_hides_no_text():
+    head = "<html><head><title>Name</title><meta charset=utf-8><style>p {}</style>"
+    for rest in ("<body><p>An article.</p></body>", "<p>An article.</p>", "An article.",
+                 "<noscript><a href=x>no<body><p>An article.</p>"):
+        assert [text for _, text in page_text.Page(head + rest).texts()] == ["An article."]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert token_counts.count_tokens(none, _tokenizer("byte_bpe_50k.json")).count() == 0
