@@ -210,7 +210,7 @@ def near_groups(docs: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     marks = materialize(fingerprint_texts(docs))
     distinct = marks.where("doc_id is not null").groupBy("mark").agg(
         F.min("doc_id").cast("bigint").alias("doc"))
-    roots = connected_components(near_links(distinct))
+    roots = connected_components(near_links(distinct, most_bits))
     named = distinct.join(roots, F.col("doc") == F.col("node"), "left").select(
         "mark", F.coalesce("root", "doc").cast(kind).alias("component_id"))
     return marks.join(named, "mark", "left").select(

@@ -121,6 +121,15 @@ def test_near_groups_equal_brute_force(docs, rows):
     assert {r.doc_id for r in kept.collect()} == set(group.values())
 
 
+def test_near_groups_keep_to_a_smaller_distance(spark):
+    text = " ".join(f"word{i * i}" for i in range(300))
+    mark = simhash.fingerprint(text.encode())
+    other = next(t for t in (f"{text} end{i}" for i in range(1000))
+                 if (simhash.fingerprint(t.encode()) ^ mark).bit_count() in (2, 3))
+    docs = spark.createDataFrame([(1, text), (2, other)], "doc_id long, text string")
+    assert [simhash.keep_one(docs, most_bits=n).count() for n in (1, 3)] == [2, 1]
+
+
 def test_anchors_meet_for_every_pair_within_reach():
     random = np.random.default_rng(1)
     for _ in range(300):
