@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from paygrid.llm import (
     fingerprints,
     language_model,
+    merkle,
     mixing,
     packing,
     page_text,
+    passages,
     quality,
     repeats,
+    search,
     simhash,
     token_counts,
     toxicity,
@@ -103,3 +106,37 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def main_page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page."""
     return page_text.extract_main_text(table(spark, root, "pages"))
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Digest, proof and check of every document against the dataset's root.
+
+    The check recomputes the root for a version of the table in which the text
+    of every third document, by a stable hash of its id, lost its capitals.
+    """
+    docs = table(spark, root, "documents")
+    columns = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = [*columns[:-1], F.translate("text", capitals, capitals.lower())]
+    leaves = docs.select("doc_id", "lang", merkle.leaf_digest(columns).alias("leaf"),
+                         F.when(fold(3) == 0, merkle.leaf_digest(changed)).alias("changed"))
+    proved = merkle.prove(leaves, "lang", "doc_id")
+    folded = merkle.fold(F.coalesce("changed", "leaf"), F.col("steps"))
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", merkle.path_digest(F.col("steps")).alias("proof_sha256"),
+        folded.alias("folded_root"), (folded == F.col("root")).alias("verified"))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match the text of each benchmark item best."""
+    index = search.build_index(table(spark, root, "documents"))
+    items = table(spark, root, "benchmark").select("item_id", "text")
+    return search.search(index, items).select("item_id", "rank", "doc_id", "score")
+
+
+def passage_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document by its passages, learned outside fold 1 of 3."""
+    docs = table(spark, root, "documents")
+    held_out = F.coalesce(fold(3) == 1, F.lit(False))
+    model = passages.train(docs.where(~held_out), table(spark, root, "labels"))
+    return passages.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
