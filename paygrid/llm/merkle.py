@@ -96,19 +96,23 @@ def _grow(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
 
 def _jump(links: DataFrame) -> DataFrame:
     """Let every link reach the root, doubling its distance with each join."""
-    links = materialize(links)
+    most = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = materialize(links.coalesce(most))  # each level brought partitions of its own
     while True:
-        moving = links.where("to is not null")
-        met = moving.select(F.col("to").alias("key")).distinct()
+        met = links.where("to is not null").select(F.col("to").alias("key")).distinct()
         ahead = materialize(links.join(met, "key", "left_semi").select(
-            F.col("key").alias("to"), F.col("to").alias("next"), "reached", F.col("steps").alias("more")))
+            F.col("key").alias("seek"), F.col("to").alias("next"), F.col("reached").alias("further"),
+            F.col("steps").alias("more")))
         few = ahead.limit(MOST_BROADCAST + 1).count()
         if not few:
             return links
-        jumped = moving.drop("reached").join(F.broadcast(ahead) if few <= MOST_BROADCAST else ahead, "to")
+        # Nodes at the root seek a node that isn't there, each another one.
+        own = F.struct("key.tree", F.lit(-1), "key.place").cast(KEY)
         links = materialize(
-            jumped.select("key", F.col("next").alias("to"), "reached", F.concat("steps", "more").alias("steps"))
-            .unionByName(links.where("to is null")))
+            links.withColumn("seek", F.coalesce("to", own))
+            .join(F.broadcast(ahead) if few <= MOST_BROADCAST else ahead, "seek", "left")
+            .select("key", F.col("next").alias("to"), F.coalesce("further", "reached").alias("reached"),
+                    F.concat("steps", F.coalesce("more", F.array().cast(STEPS))).alias("steps")))
 
 
 def prove(rows: DataFrame, group: str, order: str, leaf: str = "leaf") -> DataFrame:
