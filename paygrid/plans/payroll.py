@@ -21,10 +21,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paygrid.functions.columns import (
+    hours_in_range,
     is_month_end,
     month_ends,
     month_start,
@@ -34,6 +35,7 @@ from paygrid.functions.columns import (
 )
 from paygrid.operators.keys import lowest_per_key
 from paygrid.plans.cards import distinct_cards, valid_cards
+from paygrid.plans.timecards import amendment_rows, last_amendments
 from paygrid.session import materialize
 from paygrid.sources.sinks import append_rows
 from paygrid.sources.tables import Tables, load_table, read_parquet_or_none
@@ -176,6 +178,58 @@ def backfill_rows(
     return _salary(rows).select("employee_id", "date", F.col("salary").cast("double"))
 
 
+def correction_rows(t: Tables) -> DataFrame:
+    """What accepted card amendments change in months already paid.
+
+    Only the months of the dates an amended card left or joined can change, so
+    cards are read and pay is computed for those employees and months alone,
+    once with the cards as stored and once as amended.  Staff on a monthly rate
+    are left out: cards don't change their pay.
+    """
+    verdicts = materialize(amendment_rows(t)[0])
+    stored = distinct_cards(t.employee_card).select("id", "employee_id", "date", "hours_worked")
+    pairs = materialize(stored.join(last_amendments(verdicts), "id"))
+    was, now = pairs.drop("_v"), pairs.select("id", "_v.*")
+    hourly = t.employee.filter(~F.coalesce("is_full_time", F.lit(False))).select(
+        F.col("id").alias("employee_id"), "position_id")
+    touched = materialize(
+        was.unionByName(now).filter(F.col("date").isNotNull())
+        .select("employee_id", F.last_day("date").alias("month_end")).distinct()
+        .join(hourly, "employee_id")
+        .join(t.paycheck.select("employee_id", F.col("date").alias("month_end")),
+              ["employee_id", "month_end"], "left_semi")
+    )
+    others = stored.join(pairs.select("id"), "id", "left_anti")
+    versions = F.explode(F.array(F.lit("before"), F.lit("after"))).alias("version")
+    cards = (
+        others.select("*", versions)
+        .unionByName(was.withColumn("version", F.lit("before")))
+        .unionByName(now.withColumn("version", F.lit("after")))
+        .filter(hours_in_range("hours_worked") & F.col("date").isNotNull())
+        .withColumn("month_end", F.last_day("date"))
+        .join(touched.select("employee_id", "month_end"), ["employee_id", "month_end"], "left_semi")
+    )
+    hours = (
+        lowest_per_key(cards, ["version", "employee_id", "date"], keep_null_keys=False)
+        .groupBy("employee_id", "month_end", "version").agg(*_month_aggregates(F.lit(True)))
+        .groupBy("employee_id", "month_end").agg(*[
+            F.max(F.when(F.col("version") == v, F.struct("paid_hours"))).alias(v) for v in ("before", "after")])
+    )
+
+    def pay(version: str) -> Column:
+        # No card at all pays 0; a card with unknown hours leaves pay unknown.
+        paid = F.when(F.col(version).isNull(), F.lit(0.0)).otherwise(F.col(f"{version}.paid_hours"))
+        return (F.col("wage_per_hour") * paid).alias(f"pay_{version}")
+
+    priced = (
+        touched.join(hours, ["employee_id", "month_end"], "left").join(positions(t), "position_id", "left")
+        .select("employee_id", "month_end", pay("before"), pay("after"))
+        .withColumn("correction", F.col("pay_after") - F.col("pay_before"))
+    )
+    one_unknown = F.col("pay_before").isNull() != F.col("pay_after").isNull()
+    return priced.filter(one_unknown | (F.abs("correction") >= 0.01))
+
+
 def candidate_rows(t: Tables, as_of: str | dt.date) -> DataFrame:
     as_of = to_date(as_of)
     holders = (
@@ -306,6 +360,11 @@ def month_end_payroll(
     return payroll_rows(Tables(spark, root), as_of)
 
 
+def retroactive_pay(spark: SparkSession, root: str) -> DataFrame:
+    """Corrections to pay out or reclaim after amended cards of paid months."""
+    return correction_rows(Tables(spark, root))
+
+
 def payroll_register(
     spark: SparkSession, root: str, as_of: str | dt.date = DEFAULT_PAY_DATE
 ) -> DataFrame:

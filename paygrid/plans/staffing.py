@@ -372,12 +372,55 @@ def staff_event_verdicts(t: Tables, block_events: int = BLOCK_EVENTS) -> DataFra
     Each event is judged by the rule of its kind (see ``hire_verdicts``,
     ``_leave_verdicts`` and ``transfer_verdicts``), but all of them see the
     seats taken and freed by every earlier accepted event, and a leaver can
-    no longer move or leave.  Employees are the stored ones; an id the
-    stored table does not hold is unknown.  Settled block by block
-    (``operators.blocks``): a hire is a new entity entering its cell, a leave
-    takes its employee out of every cell.
+    no longer move or leave.  Accepted hires get ids above the stored ones in
+    arrival order, and later events may name them.  ``person`` is the
+    employee an event concerns: the new id for accepted hires.
+
+    Which hire an id belongs to depends on the verdicts of all earlier hires.
+    Events are therefore settled with the hires that the last pass gave to the
+    ids they name, until no such id changes hands.  The verdicts before the
+    first id that is still wrong are final, so this ends, mostly after two or
+    three passes; feeds that name stored employees only need one.
     """
+    top = highest_id(t.employee)
     events = collapse_copies(t.staff_event, "seq")
+    named = materialize(
+        events.filter((F.col("kind") != "hire") & (F.col("employee_id") > top))
+        .select("employee_id").distinct()
+    )
+    hired = named.select("employee_id", F.lit(None).cast("long").alias("_hire")).limit(0)
+    some_named, before = not named.isEmpty(), (0, None)
+    while True:
+        settled = materialize(_settle_staff_events(t, events, hired, block_events))
+        ids = assign_ids(
+            settled.filter(F.col("_acc") & (F.col("kind") == "hire")).select("seq"), ["seq"], top, out="_new_id"
+        )
+        if some_named:
+            hired = materialize(
+                ids.select(F.col("_new_id").alias("employee_id"), F.col("seq").alias("_hire"))
+                .join(named, "employee_id", "left_semi")
+            )
+            now = tuple(hired.agg(
+                F.count(F.lit(1)), F.sum(F.xxhash64("employee_id", "_hire").cast("decimal(38,0)"))
+            ).first())
+            if now != before:
+                before = now
+                continue
+        return (
+            settled.join(ids, "seq", "left")
+            .withColumn("person", F.coalesce("_new_id", "employee_id"))
+            .withColumn("accepted", F.col("_acc")).withColumn("reason", F.col("_reason"))
+        )
+
+
+def _settle_staff_events(
+    t: Tables, events: DataFrame, hired: DataFrame, block_events: int
+) -> DataFrame:
+    """Verdicts given the hires (seq in ``_hire``) that named new ids stand for.
+
+    Settled by ``operators.blocks``: a hire is a new entity entering its cell,
+    a leave takes its employee out of every cell.
+    """
     known = t.employee.select(F.col("id").alias("employee_id"), F.lit(True).alias("_known"))
     missing = (
         F.col("name").isNull() | F.col("surname").isNull()
@@ -387,6 +430,7 @@ def staff_event_verdicts(t: Tables, block_events: int = BLOCK_EVENTS) -> DataFra
     ev = (
         events.filter(kind.isin("hire", "move", "leave"))
         .join(known, "employee_id", "left")
+        .join(hired, "employee_id", "left")
         .join(_exists(t.subunit, "subunit_id", "_sub_ok"), "subunit_id", "left")
         .join(_exists(t.job_position, "position_id", "_pos_ok"), "position_id", "left")
         .withColumn("_required", (kind == "hire") & missing)
@@ -400,20 +444,20 @@ def staff_event_verdicts(t: Tables, block_events: int = BLOCK_EVENTS) -> DataFra
         )
         .withColumn(
             "_not_found",
-            (kind != "hire") & (F.col("employee_id").isNull() | F.col("_known").isNull()),
+            (kind != "hire") & F.col("_known").isNull() & ~F.coalesce(F.col("_hire") < F.col("seq"), F.lit(False)),
         )
     )
     moves = ev.select(
         F.col("seq").alias("_seq"),
-        F.when(kind == "hire", -F.col("seq")).otherwise(F.col("employee_id")).alias("_entity"),
+        F.when(kind == "hire", -F.col("seq")).otherwise(F.coalesce(-F.col("_hire"), "employee_id")).alias("_entity"),
         F.when(kind == "leave", F.lit(None)).otherwise(_cell_key("subunit_id", "position_id")).alias("_new"),
         "seq", "arrived_at", "kind", "employee_id", *CELL, "_required", "_reference", "_not_found",
+        F.col("_hire").isNotNull().alias("_newcomer"),
     )
     entities = t.employee.select(
         F.col("id").alias("_entity"), _cell_key("subunit_id", "position_id").alias("_key0")
     )
-    settled = settle_in_blocks(moves, entities, _seat_base(t), staff_event_step, block_events)
-    return settled.withColumn("accepted", F.col("_acc")).withColumn("reason", F.col("_reason"))
+    return settle_in_blocks(moves, entities, _seat_base(t), staff_event_step, block_events)
 
 
 def staff_event_step(r, cur, tag, counter, extra):
@@ -428,7 +472,7 @@ def staff_event_step(r, cur, tag, counter, extra):
         if r["_reference"]:
             return False, "reference", [], None
         return True, None, [(new, 1)], "present"
-    if r["_not_found"] or tag == "gone":
+    if r["_not_found"] or tag == "gone" or (r["_newcomer"] and tag is None):
         return False, "not_found", [], None
     if kind == "leave":
         if cur is not None and extra(cur, "_charted") is not None:
@@ -445,29 +489,52 @@ def staff_event_step(r, cur, tag, counter, extra):
 
 
 def staff_event_rows(t: Tables) -> DataFrame:
-    verdicts = staff_event_verdicts(t)
-    hired = assign_ids(
-        verdicts.filter(F.col("accepted") & (F.col("kind") == "hire")).select("seq"),
-        ["seq"], highest_id(t.employee), out="_new_id",
+    return staff_event_verdicts(t).select(
+        "seq", "kind", F.col("person").alias("employee_id"), *CELL, "accepted", "reason",
     )
-    return verdicts.join(hired, "seq", "left").select(
-        "seq", "kind",
-        F.coalesce("_new_id", "employee_id").alias("employee_id"),
-        *CELL, "accepted", "reason",
+
+
+def stays(t: Tables, verdicts: DataFrame) -> DataFrame:
+    """Every employee's unbroken times in one cell, from the feed's verdicts.
+
+    A stored employee's first stay has no known beginning.  An accepted move to
+    another cell (NULL equals NULL) ends a stay and begins the next, an
+    accepted leave only ends one.
+    """
+    stored = t.employee.select(
+        F.col("id").alias("employee_id"), *CELL, F.lit(None).cast("long").alias("start_seq"),
+        F.lit(None).cast("timestamp").alias("valid_from"), F.lit(False).alias("_left"),
+    )
+    changes = verdicts.filter("accepted").select(
+        F.col("person").alias("employee_id"), *CELL, F.col("seq").alias("start_seq"),
+        F.col("arrived_at").alias("valid_from"), (F.col("kind") == "leave").alias("_left"),
+    )
+    by_person = Window.partitionBy("employee_id").orderBy(F.col("start_seq").asc_nulls_first())
+    state = F.struct(*CELL, "_left")
+    return (
+        stored.unionByName(changes)
+        .withColumn("_before", F.lag(state).over(by_person))
+        .filter(F.col("_before").isNull() | ~state.eqNullSafe(F.col("_before")))
+        .withColumn("valid_to", F.lead("valid_from").over(by_person))
+        .filter(~F.col("_left"))
+        .select("employee_id", *CELL, "start_seq", "valid_from", "valid_to")
     )
 
 
 def apply_staff_feed(t: Tables) -> dict[str, DataFrame]:
     """All changed tables after the whole staffing feed: hires added under
-    their new ids, movers in their last cell, leavers gone."""
+    their new ids, everyone in their last cell, leavers gone."""
     verdicts = materialize(staff_event_verdicts(t))
     accepted = verdicts.filter("accepted")
-    hires = events_of(t.staff_event, "hire").join(accepted.select("seq"), "seq", "left_semi")
-    hired = assign_ids(hires, ["seq"], highest_id(t.employee)).select(*t.employee.columns)
-    gone = accepted.filter(F.col("kind") == "leave").select(F.col("employee_id").alias("id")).distinct()
-    moved = _apply_last_cells(t, accepted.filter(F.col("kind") == "move"))
+    names = [c for c in t.employee.columns if c not in ("id", *CELL)]
+    hires = accepted.filter(F.col("kind") == "hire").select("seq", F.col("person").alias("id"))
+    people = t.employee.select("id", *names).unionByName(
+        events_of(t.staff_event, "hire").join(hires, "seq").select("id", *names)
+    )
+    last = stays(t, verdicts).filter(F.col("valid_to").isNull()).select(F.col("employee_id").alias("id"), *CELL)
+    gone = accepted.filter(F.col("kind") == "leave").select(F.col("person").alias("id")).distinct()
     return {
-        "employee": moved.join(gone, "id", "left_anti").unionByName(hired),
+        "employee": people.join(last, "id").select(*t.employee.columns),
         "staffing_chart": _apply_seat_changes(t, verdicts),
         **_without_leavers(t, gone),
     }
@@ -525,6 +592,16 @@ def apply_staff_events(spark: SparkSession, root: str) -> DataFrame:
     return staff_event_rows(Tables(spark, root))
 
 
+def assignment_history(spark: SparkSession, root: str) -> DataFrame:
+    """Who worked in which cell, and when: one row per unbroken stay.
+
+    Pay and hours of a past day can be charged to the cell whose stay holds
+    that day, however often its employee has moved since.
+    """
+    t = Tables(spark, root)
+    return stays(t, materialize(staff_event_verdicts(t)))
+
+
 def write_staffing_changes(
     spark: SparkSession, root: str, out: str, kind: str | None = None
 ) -> dict[str, str]:

@@ -24,8 +24,11 @@ def highest_id(df: DataFrame) -> int:
     return df.agg(F.max("id")).first()[0] or 0
 
 
-def with_defaults(rows: DataFrame, name: str, as_of: dt.date) -> DataFrame:
-    """New rows of a stored table with all of its columns but ``id``.
+def with_defaults(
+    rows: DataFrame, name: str, as_of: dt.date, keep_id: bool = False
+) -> DataFrame:
+    """New rows of a stored table with all of its columns, but ``id`` only if
+    it is to be kept.
 
     A column left out takes its declared default (the business date ``as_of``
     for dates), or NULL where none is declared; an explicit NULL stays.
@@ -38,7 +41,7 @@ def with_defaults(rows: DataFrame, name: str, as_of: dt.date) -> DataFrame:
         default = spec.defaults.get(column)
         return F.lit(as_of if default == "as_of" else default)
 
-    return rows.select(*[value(c).cast(kind).alias(c) for c, kind in spec.columns if c != "id"])
+    return rows.select(*[value(c).cast(kind).alias(c) for c, kind in spec.columns if keep_id or c != "id"])
 
 
 def append_rows(

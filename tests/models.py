@@ -265,21 +265,36 @@ def replay_occupancy(con):
     return out
 
 
-def replay_staff_events(con, with_chart=False):
-    """The whole feed, hires, moves and leaves, against one evolving state."""
+def replay_staff_events(con, with_chart=False, stays=None):
+    """The whole feed, hires, moves and leaves, against one evolving state.
+
+    ``stays``, if given, gathers [employee, cell, start_seq, from, to] lists.
+    """
     cells = _chart(con)
     staff = {i: (s, p) for i, s, p in con.execute(
         "SELECT id, subunit_id, position_id FROM employee").fetchall()}
     subunits = {r[0] for r in con.execute("SELECT id FROM subunit").fetchall()}
     positions = {r[0] for r in con.execute("SELECT id FROM job_position").fetchall()}
     top = con.execute("SELECT coalesce(max(id), 0) FROM employee").fetchall()[0][0]
-    stored = set(staff)
+    stays = [] if stays is None else stays
+    now = {emp: [emp, cell, None, None, None] for emp, cell in staff.items()}
+    stays += now.values()
+
+    def begin(emp, seq, at):
+        if emp in now and now[emp][1] == staff.get(emp):
+            return
+        if emp in now:
+            now.pop(emp)[4] = at
+        if emp in staff:
+            now[emp] = [emp, staff[emp], seq, at, None]
+            stays.append(now[emp])
+
     rows = con.execute(
         "SELECT DISTINCT ON (seq) seq, kind, employee_id, name, surname, patronymic, subunit_id, "
-        "position_id, is_full_time FROM staff_event WHERE kind IN ('hire', 'move', 'leave') "
+        "position_id, is_full_time, arrived_at FROM staff_event WHERE kind IN ('hire', 'move', 'leave') "
         "ORDER BY seq").fetchall()
     out = {}
-    for seq, kind, emp, name, surname, patronymic, sub, pos, full in rows:
+    for seq, kind, emp, name, surname, patronymic, sub, pos, full, at in rows:
         if kind == "hire":
             cell = cells.get((sub, pos)) if sub is not None and pos is not None else None
             if cell is None or cell[0] - cell[1] <= 0:
@@ -291,9 +306,11 @@ def replay_staff_events(con, with_chart=False):
             else:
                 cell[1] += 1
                 top += 1
+                staff[top] = (sub, pos)
+                begin(top, seq, at)
                 out[seq] = (None, top)
             continue
-        if emp is None or emp not in stored or emp not in staff:
+        if emp is None or emp not in staff:
             out[seq] = ("not_found", emp)
             continue
         old = staff[emp]
@@ -305,6 +322,7 @@ def replay_staff_events(con, with_chart=False):
             if old_cell is not None:
                 old_cell[1] -= 1
             del staff[emp]
+            begin(emp, seq, at)
             out[seq] = (None, emp)
             continue
         if (sub is not None and sub not in subunits) or (pos is not None and pos not in positions):
@@ -323,5 +341,6 @@ def replay_staff_events(con, with_chart=False):
             for k, v in trial.items():
                 cells[k] = v
         staff[emp] = (sub, pos)
+        begin(emp, seq, at)
         out[seq] = (None, emp)
     return (out, cells) if with_chart else out
