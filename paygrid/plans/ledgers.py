@@ -21,7 +21,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paygrid.operators.blocks import BLOCK_EVENTS, settle_in_blocks
-from paygrid.sources.sinks import new_version, publish_version, published_versions
+from paygrid.sources.sinks import (
+    new_version,
+    publish_version,
+    published_version,
+    read_published,
+    refuse_published,
+)
 from paygrid.sources.tables import Tables
 
 LEDGER_COLUMNS = [
@@ -98,16 +104,29 @@ def ledger_manifest(t: Tables, ledgers: DataFrame | None = None) -> DataFrame:
     )
 
 
-def _write_ledgers(t: Tables, subunits: DataFrame, version: str) -> DataFrame:
-    """Write the ledgers of ``subunits`` (id, name) and their manifest into a
-    version's folder; returns the manifest."""
+def _write_ledgers(
+    t: Tables, subunits: DataFrame, version: str, kept: DataFrame | None = None
+) -> DataFrame:
+    """Write the ledgers of ``subunits`` (id, name), their manifest and the new
+    catalog into a version's folder; returns the manifest.
+
+    The catalog says which version holds each ledger.  It lists the ledgers
+    written here and those of ``kept``, an earlier catalog's rows.
+    """
     wanted = subunits.select(F.col("id").alias("subunit_id"))
     ledgers = ledger_rows(t, t.employee.join(wanted, "subunit_id", "left_semi"))
-    ledgers.write.partitionBy("subunit_id").parquet(f"{version}/ledgers")
+    # Gathered by subunit, so that a ledger has few files; large ones are split.
+    ledgers.hint("rebalance", "subunit_id").write.partitionBy("subunit_id").parquet(f"{version}/ledgers")
     counted = _read_ledgers(t.spark, version)
     manifest = ledger_manifest(t, counted).join(wanted, "subunit_id", "left_semi")
     manifest.write.parquet(f"{version}/manifest")
-    return t.spark.read.parquet(f"{version}/manifest")
+    manifest = t.spark.read.parquet(f"{version}/manifest")
+    catalog = manifest.select(
+        "subunit_id", "ledger_name", "ledger_rows", F.lit(version.rsplit("/", 1)[1]).alias("version"))
+    if kept is not None:
+        catalog = catalog.unionByName(kept.join(wanted, "subunit_id", "left_anti"))
+    catalog.write.parquet(f"{version}/catalog")
+    return manifest
 
 
 def _read_ledgers(spark: SparkSession, version: str) -> DataFrame:
@@ -133,9 +152,18 @@ def publish_ledgers(spark: SparkSession, root: str, out: str) -> DataFrame:
     return manifest
 
 
+def ledger_catalog(spark: SparkSession, out: str) -> DataFrame:
+    """All ledgers that can be read below ``out``: subunit_id, ledger_name,
+    ledger_rows and the version that holds each."""
+    return read_published(spark, out, "catalog")
+
+
 def read_ledger(spark: SparkSession, out: str, subunit_id: int) -> DataFrame:
     """One published ledger; the filter prunes to its partition."""
-    rows = _read_ledgers(spark, published_versions(spark, out)[-1])
+    entry = ledger_catalog(spark, out).filter(F.col("subunit_id") == F.lit(subunit_id)).first()
+    if entry is None:
+        raise LookupError(f"no ledger of subunit {subunit_id} is published below {out}")
+    rows = _read_ledgers(spark, f"{out.rstrip('/')}/versions/{entry['version']}")
     return rows.filter(F.col("subunit_id") == F.lit(subunit_id)).select(*LEDGER_COLUMNS)
 
 
@@ -254,7 +282,12 @@ def apply_subunit_change_tables(t: Tables) -> dict[str, DataFrame]:
 
 def write_subunit_changes(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Publish the tables after the subunit changes, together with the ledgers
-    of the subunits that have a new name; returns those ledgers' manifest."""
+    of the subunits that have a new name; returns those ledgers' manifest.
+
+    Below a folder with published ledgers, those of all other subunits stay
+    readable as they are; the ledgers of retired subunits are withdrawn.
+    """
+    refuse_published(spark, out, "subunit")
     before = Tables(spark, root)
     version = new_version(out)
     written = {}
@@ -264,7 +297,11 @@ def write_subunit_changes(spark: SparkSession, root: str, out: str) -> DataFrame
     after = before.override(**written)
     old = before.subunit.select("id", F.col("name").alias("_old"))
     renamed = after.subunit.join(old, "id").filter(~F.col("name").eqNullSafe(F.col("_old")))
-    manifest = _write_ledgers(after, renamed, version)
+    kept = None
+    if published_version(spark, out, "catalog") is not None:
+        live = after.subunit.select(F.col("id").alias("subunit_id"))
+        kept = ledger_catalog(spark, out).join(live, "subunit_id", "left_semi")
+    manifest = _write_ledgers(after, renamed, version, kept)
     publish_version(spark, out, version)
     return manifest
 

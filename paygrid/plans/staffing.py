@@ -31,7 +31,7 @@ from paygrid.operators.keys import (
 )
 from paygrid.operators.blocks import BLOCK_EVENTS, counter_totals, encode_key, settle_in_blocks
 from paygrid.session import materialize
-from paygrid.sources.sinks import highest_id, write_tables
+from paygrid.sources.sinks import highest_id, refuse_published, write_tables
 from paygrid.sources.tables import Tables
 
 CELL = ["subunit_id", "position_id"]
@@ -607,7 +607,12 @@ def write_staffing_changes(
 ) -> dict[str, str]:
     """Apply the staffing feed, or only its events of one kind (``hire``,
     ``leave`` or ``move``), and publish every changed table below ``out``;
-    returns where each was written."""
+    returns where each was written.
+
+    The feed is applied to the stored tables, so a folder that already holds
+    changed staff is refused.
+    """
+    refuse_published(spark, out, "employee")
     apply = {None: apply_staff_feed, "hire": apply_hires, "leave": apply_leaves,
              "move": apply_transfers}[kind]
     return write_tables(spark, apply(Tables(spark, root)), out)

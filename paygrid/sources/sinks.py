@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from paygrid.operators.keys import assign_ids
 from paygrid.sources.schema import TABLES
-from paygrid.sources.tables import read_parquet_or_none
+from paygrid.sources.tables import is_folder, read_parquet_or_none
 
 
 def highest_id(df: DataFrame) -> int:
@@ -90,9 +90,27 @@ def write_tables(spark: SparkSession, frames: dict[str, DataFrame], out: str) ->
     return paths
 
 
+def published_version(spark: SparkSession, out: str, name: str) -> str | None:
+    """The newest published version that holds a table; others may have
+    published different tables since."""
+    for version in reversed(published_versions(spark, out)):
+        if is_folder(spark, f"{version}/{name}"):
+            return version
+    return None
+
+
 def read_published(spark: SparkSession, out: str, name: str) -> DataFrame:
-    """One table of the latest published version."""
-    versions = published_versions(spark, out)
-    if not versions:
-        raise FileNotFoundError(f"nothing has been published below {out}")
-    return spark.read.parquet(f"{versions[-1]}/{name}")
+    """One table as it was last published."""
+    version = published_version(spark, out, name)
+    if version is None:
+        raise FileNotFoundError(f"no {name} has been published below {out}")
+    return spark.read.parquet(f"{version}/{name}")
+
+
+def refuse_published(spark: SparkSession, out: str, name: str) -> None:
+    """Stop a job that changes the stored tables from hiding the changes that
+    another one has published below the same folder."""
+    if published_version(spark, out, name) is not None:
+        raise FileExistsError(
+            f"{out} already holds a changed {name}; apply further changes to those tables, into another folder"
+        )

@@ -79,7 +79,41 @@ def test_published_ledgers_read_back(spark, tmp_path):
         assert spark_rows(back) == spark_rows(direct)
 
 
-def test_written_subunit_changes_read_back(spark, tmp_path):
+def test_written_subunit_changes_leave_other_ledgers_readable(spark, tmp_path):
+    """The tables are cut down and the changes made up for the test."""
+    root, out = str(tmp_path / "tables"), str(tmp_path / "ledgers")
+    stored = Tables(spark, data_dir("sf0.001"))
+    first = [r.id for r in stored.subunit.orderBy("id").limit(3).collect()]
+    names = {i: f"site {i}" for i in (*first, 90001, 90002)}
+    changes = [(1, first[0], "rename", "north"), (2, first[1], "retire", None), (3, 90001, "rename", "east")]
+    for name in ("employee", "paycheck", "staffing_chart", "schedule", "service"):
+        stored[name].write.parquet(f"{root}/{name}")
+    spark.createDataFrame(list(names.items()), "id long, name string").write.parquet(f"{root}/subunit")
+    spark.createDataFrame(changes, "seq long, subunit_id long, kind string, new_name string").selectExpr(
+        "*", "timestamp '2024-04-01 08:00:00' AS arrived_at").write.parquet(f"{root}/subunit_change")
+
+    ledgers.publish_ledgers(spark, root, out)
+    before = {i: spark_rows(ledgers.read_ledger(spark, out, i)) for i in names}
+    assert before[first[2]]
+    manifest = ledgers.write_subunit_changes(spark, root, out).collect()
+    assert {r.subunit_id: r.ledger_name for r in manifest} == {first[0]: "north_subunit", 90001: "east_subunit"}
+    for i in names:
+        if i != first[1]:
+            assert spark_rows(ledgers.read_ledger(spark, out, i)) == before[i]
+    with pytest.raises(LookupError):
+        ledgers.read_ledger(spark, out, first[1])
+    listed = {r.subunit_id: r.ledger_name for r in ledgers.ledger_catalog(spark, out).collect()}
+    assert listed == {i: f"{names[i]}_subunit" for i in (first[2], 90002)} | {
+        first[0]: "north_subunit", 90001: "east_subunit"}
+    # The changes start from the stored tables, so applying them again would hide the first result.
+    with pytest.raises(FileExistsError):
+        ledgers.write_subunit_changes(spark, root, out)
+    # Publishing all ledgers again leaves the changed tables readable.
+    ledgers.publish_ledgers(spark, root, out)
+    assert {r.id for r in read_published(spark, out, "subunit").collect()} == names.keys() - {first[1]}
+
+
+def test_written_subunit_changes_equal_replay(spark, tmp_path):
     root = data_dir("sf0.01")
     out = str(tmp_path / "changes")
     _, names = replay_subunit_changes(duck_for(root))
@@ -88,9 +122,6 @@ def test_written_subunit_changes_read_back(spark, tmp_path):
     old = {r.id: r.name for r in Tables(spark, root).subunit.collect()}
     assert {r.subunit_id: r.ledger_name for r in manifest} == {
         i: f"{name}_subunit" for i, name in names.items() if name != old[i]}
-    for r in manifest[:3]:
-        assert spark_rows(ledgers.read_ledger(spark, out, r.subunit_id)) == spark_rows(
-            ledgers.subunit_ledger(spark, root, r.subunit_id))
 
 
 def test_stopped_publication_leaves_the_old_ledgers(spark, tmp_path):
