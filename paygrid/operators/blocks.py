@@ -8,23 +8,27 @@ event is judged against the state left by every earlier accepted event.
 The events, ordered by ``_seq``, are cut into contiguous blocks of at most
 ``block_events`` events.  Each round:
 
-1. from the previous round's verdicts, Spark computes for every block the
-   state at its start: each entity's key and tag after the last accepted
-   event of earlier blocks, and each touched key's counter (the base plus
-   the effects of accepted events of earlier blocks) -- windows over keys
-   and entities, no collect;
-2. every block is replayed in order by ``step`` inside one
-   ``cogroup().applyInPandas`` task, blocks in parallel, so dependency
-   chains inside a block are resolved in that round;
-3. the loop stops when no verdict or effect changed.
-
-The verdicts of block ``b`` depend only on verdicts of blocks before it, so
+1. from the verdicts so far, Spark computes for every block the state at its
+   start: each entity's key and tag after the last accepted event of earlier
+   blocks, and each touched key's counter (the base plus the effects of
+   accepted events of earlier blocks) -- windows over keys and entities, no
+   collect;
+2. of the blocks whose starting state differs from the one they were last
+   replayed from, the first ones are replayed in order by ``step``, each inside
+   one ``cogroup().applyInPandas`` task, in parallel; all other verdicts stand;
+3. the loop stops when no starting state has changed.
+
+The starting state of a block depends only on verdicts of blocks before it, so
 after round ``r`` the first ``r`` blocks are final, and a fixed point --
-unique -- is the answer of replaying the whole feed one event at a time.
-Chains that cross many blocks are rare, so few rounds suffice.  A block is
-bounded by ``block_events``, never a whole feed or key.  Each round is
+unique -- is the answer of replaying the whole feed one event at a time.  A
+block is bounded by ``block_events``, never a whole feed or key.  Each round is
 checkpointed to the shared checkpoint folder.  The loop ends by itself, after
-at most one round per block and one that changes nothing.
+at most one round per block; a feed of one block is replayed once.
+
+How many blocks a round replays follows from how many the last one settled.
+Where few events depend on earlier blocks, all are soon replayed together;
+where most do, replaying far ahead would be in vain, and the work stays at
+about two replays of the feed, however many blocks it has.
 """
 
 from __future__ import annotations
@@ -36,7 +40,7 @@ from collections.abc import Callable, Sequence
 from typing import Any
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paygrid.operators.keys import assign_ids
@@ -55,8 +59,10 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
-# Events replayed by one task in one round.
-BLOCK_EVENTS = 50_000
+
+# Events replayed by one task in one round, and blocks replayed in the first one.
+BLOCK_EVENTS = 200_000
+FIRST_BLOCKS = 8
 
 EFFECT_TYPE = "array<struct<k:string,d:bigint>>"
 VERDICT_SCHEMA = (
@@ -188,6 +194,10 @@ def settle_in_blocks(
     static_cols = [c for c in ev.columns if c not in ("_new",)]
     verdicts = spark.createDataFrame([], VERDICT_SCHEMA)
     replay = _replay_with(step, extra_names)
+    blocks = (ev.agg(F.max("_blk")).first()[0] or 0) + 1
+    # One number per block is kept here: what it was last replayed from.
+    replayed_from: dict[int, Any] = {}
+    replays, open_before, ahead = 0, blocks, FIRST_BLOCKS
 
     for round_no in itertools.count(1):
         prev = ev.select("_seq", "_entity", "_blk", "_nk").join(verdicts, "_seq", "left")
@@ -211,6 +221,7 @@ def settle_in_blocks(
             .filter(F.col("_ord") == 0)
             .select("_entity", "_blk", "_last")
         )
+        starts = _checkpoint(starts) if blocks > 1 else starts
         block_events_df = (
             ev.join(starts, ["_entity", "_blk"], "left")
             .withColumn("_start_k", F.when(F.col("_last").isNotNull(), F.col("_last.k"))
@@ -245,28 +256,40 @@ def settle_in_blocks(
                 *extra_names,
             )
         )
+        if blocks == 1:  # nothing comes before it, so its replay is final
+            verdicts = _checkpoint(
+                block_events_df.groupBy("_blk").cogroup(counters.groupBy("_counter_blk"))
+                .applyInPandas(replay, VERDICT_SCHEMA)
+            )
+            break
+        counters = _checkpoint(counters)
+        states = dict(_starting_states(starts, counters).collect())
+        changed = sorted(b for b, state in states.items() if replayed_from.get(b) != state)
+        if not changed:
+            break
+        if round_no > 1:
+            ahead = max(2 * (open_before - len(changed)), 2)
+        open_before, changed = len(changed), changed[:ahead]
+        replays += len(changed)
         fresh = (
-            block_events_df.groupBy("_blk")
-            .cogroup(counters.groupBy("_counter_blk"))
+            block_events_df.filter(F.col("_blk").isin(changed)).groupBy("_blk")
+            .cogroup(counters.filter(F.col("_counter_blk").isin(changed)).groupBy("_counter_blk"))
             .applyInPandas(replay, VERDICT_SCHEMA)
         )
-        fresh = _checkpoint(fresh)
-        changed = (
-            fresh.join(verdicts.select("_seq", F.col("_acc").alias("_was"),
-                                       F.col("_eff").alias("_was_eff"),
-                                       F.col("_tag_after").alias("_was_tag")), "_seq", "left")
-            .filter(
-                ~F.col("_acc").eqNullSafe(F.coalesce("_was", F.lit(False)))
-                | ~F.coalesce(F.col("_eff"), F.array()).eqNullSafe(
-                    F.coalesce(F.col("_was_eff"), F.array().cast(EFFECT_TYPE)))
-                | ~F.col("_tag_after").eqNullSafe(F.col("_was_tag"))
-            )
-            .limit(1)
-            .count()
-        )
-        verdicts = fresh
-        if changed == 0:
-            log.info("settled in blocks after %d rounds", round_no)
-            return events.join(
-                verdicts.select("_seq", "_acc", "_reason", "_eff", "_cur_key"), "_seq"
-            )
+        standing = prev.filter(F.col("_acc").isNotNull() & ~F.col("_blk").isin(changed))
+        verdicts = _checkpoint(standing.select(*fresh.columns).unionByName(fresh))
+        replayed_from |= {block: states[block] for block in changed}
+    log.info("settled %d blocks in %d rounds and %d replays", blocks, round_no, max(replays, 1))
+    return events.join(verdicts.select("_seq", "_acc", "_reason", "_eff", "_cur_key"), "_seq")
+
+
+def _starting_states(starts: DataFrame, counters: DataFrame) -> DataFrame:
+    """One number per block for all it starts from, whatever the row order."""
+    def number(*columns: str) -> Column:
+        return F.xxhash64(*columns).cast("decimal(38,0)").alias("_h")
+
+    return (
+        starts.select("_blk", number("_entity", "_last.k", "_last.t"))
+        .unionByName(counters.select(F.col("_counter_blk").alias("_blk"), number("_k", "_cnt")))
+        .groupBy("_blk").agg(F.sum("_h").alias("_state"))
+    )

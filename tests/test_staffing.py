@@ -173,3 +173,13 @@ def test_whole_feed_applied_to_every_table(spark, tmp_path, scale):
     written = {(r.subunit_id, r.position_id): r.occupied for r in chart}
     assert {cell: written[cell] for cell in final} == {cell: occ for cell, (_, occ) in final.items()}
     assert not gone & {r.employee_id for r in spark.read.parquet(paths["employee_card"]).collect()}
+
+
+def test_blocks_are_not_replayed_once_their_start_is_known(spark, caplog):
+    """However far refusals reach, the feed is replayed about twice."""
+    caplog.set_level("INFO", "paygrid.operators.blocks")
+    root = data_dir("sf0.01")
+    verdicts = staffing.transfer_verdicts(Tables(spark, root), block_events=25)
+    assert {r.seq: r.reason for r in verdicts.collect()} == replay_transfers(duck_for(root))
+    blocks, _, replays = next(r.args for r in caplog.records if r.name == "paygrid.operators.blocks")
+    assert blocks == 10 and replays <= 2 * blocks + 8
