@@ -6,6 +6,7 @@ import io
 import pytest
 
 from paygrid.plans import attendance, integrity, pay_reports, payroll, roster, shifts, timecards
+from paygrid.sources.tables import Tables
 from tests.conftest import data_dir
 
 BATCH_JOBS = [
@@ -36,6 +37,12 @@ def test_payroll_scan_is_pruned_and_filtered(spark):
     assert "SortAggregate" not in plan
 
 
+def test_admission_reads_only_cards_of_its_days(spark):
+    day = timecards.DEFAULT_BUSINESS_DAY
+    plan = _plan(timecards.competing_cards(Tables(spark, data_dir("sf0.001")), day, day))
+    assert "GreaterThanOrEqual(date,2024-04-01), LessThanOrEqual(date,2024-04-01)" in plan
+
+
 def test_shift_window_is_partitioned(spark):
     plan = _plan(attendance.top_overtime(spark, data_dir("sf0.001")))
     assert "SinglePartition" not in plan
