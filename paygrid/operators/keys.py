@@ -59,6 +59,22 @@ def lowest_per_key(
     )
 
 
+def update_rows(table: DataFrame, changes: DataFrame, key: str = "id") -> DataFrame:
+    """Replace columns on the rows that ``changes`` names; all others stay.
+
+    ``changes`` holds at most one row per key, and every column of it replaces
+    the one of that name; a NULL there sets NULL.  Keys that the table does not
+    hold change nothing.
+    """
+    new = [c for c in changes.columns if c != key]
+    marked = changes.select(key, F.struct(*new).alias("_new"))
+    return table.join(marked, key, "left").select(*[
+        F.when(F.col("_new").isNotNull(), F.col("_new")[c].cast(table.schema[c].dataType))
+        .otherwise(F.col(c)).alias(c) if c in new else F.col(c)
+        for c in table.columns
+    ])
+
+
 def first_reason(*checks: tuple[Column, str]) -> Column:
     """The reason of the first failing check, or NULL when all pass.
 

@@ -67,16 +67,20 @@ def range_violations(t: Tables, tables: Sequence[str] = STORED_TABLES) -> DataFr
 def unique_violations(t: Tables, tables: Sequence[str] = STORED_TABLES) -> DataFrame:
     """Repeats of ``id`` and of each unique key; the lowest id keeps a key.
 
-    Only the ``id`` check tells copies from clashing rows and so compares whole
-    rows; copies do not change the lowest id of a key.
+    The ``id`` check tells copies from clashing rows by a hash of the whole row,
+    whose least and greatest value per id are gathered before the shuffle; copies
+    do not change the lowest id of a key.
     """
     frames = []
     for name in tables:
         spec = TABLES[name]
         rows = t[name]
+        # A hash skips NULLs, so it also covers where they stand.
+        row = F.xxhash64(*rows.columns, *[F.col(c).isNull() for c in rows.columns])
         dup_ids = (
-            rows.dropDuplicates().groupBy("id").agg(F.count(F.lit(1)).alias("_n"))
-            .filter((F.col("_n") > 1) & F.col("id").isNotNull())
+            rows.filter(F.col("id").isNotNull()).groupBy("id")
+            .agg(F.min(row).alias("_low"), F.max(row).alias("_high"))
+            .filter(F.col("_low") != F.col("_high"))
             .select(F.lit(name).alias("table_name"), "id", F.lit("id").alias("key_name"))
         )
         frames.append(dup_ids)

@@ -28,6 +28,7 @@ from paygrid.operators.keys import (
     first_reason,
     lowest_per_key,
     order_bucket,
+    update_rows,
 )
 from paygrid.operators.blocks import BLOCK_EVENTS, counter_totals, encode_key, settle_in_blocks
 from paygrid.session import materialize
@@ -126,11 +127,13 @@ def apply_hires(t: Tables) -> dict[str, DataFrame]:
 def _shift_occupancy(t: Tables, movers: DataFrame, delta: int) -> DataFrame:
     """Add ``delta`` per mover to the lowest-id chart row of its cell."""
     per_cell = movers.groupBy(*CELL).agg((F.count(F.lit(1)) * delta).alias("_delta"))
-    rows = chart_cells(t.staffing_chart).select("id", *CELL)
-    change = rows.join(per_cell, CELL).select("id", "_delta")
-    return t.staffing_chart.join(change, "id", "left").withColumn(
-        "occupied", (F.col("occupied") + F.coalesce("_delta", F.lit(0))).cast("int")
-    ).drop("_delta")
+    return _with_seats(t, chart_cells(t.staffing_chart).join(per_cell, CELL))
+
+
+def _with_seats(t: Tables, changed: DataFrame) -> DataFrame:
+    """The chart with ``_delta`` seats more taken on the ``changed`` rows."""
+    return update_rows(
+        t.staffing_chart, changed.select("id", (F.col("occupied") + F.col("_delta")).alias("occupied")))
 
 
 # ---------------------------------------------------------------- leaves
@@ -316,27 +319,15 @@ def apply_transfers(t: Tables) -> dict[str, DataFrame]:
 
 
 def _apply_last_cells(t: Tables, accepted_moves: DataFrame) -> DataFrame:
-    last = accepted_moves.groupBy("employee_id").agg(
-        F.max_by(F.struct(*CELL), "seq").alias("_cell")
-    ).select(F.col("employee_id").alias("id"), "_cell")
-    return t.employee.join(last, "id", "left").select(
-        "id", "name", "surname", "patronymic",
-        F.when(F.col("_cell").isNotNull(), F.col("_cell.subunit_id")).otherwise(F.col("subunit_id")).alias("subunit_id"),
-        F.when(F.col("_cell").isNotNull(), F.col("_cell.position_id")).otherwise(F.col("position_id")).alias("position_id"),
-        "is_full_time",
-    )
+    last = accepted_moves.groupBy("employee_id").agg(F.max_by(F.struct(*CELL), "seq").alias("_cell"))
+    return update_rows(t.employee, last.select(F.col("employee_id").alias("id"), "_cell.*"))
 
 
 def _apply_seat_changes(t: Tables, settled: DataFrame) -> DataFrame:
     """The chart with each lowest-id cell row's occupied moved by the net
     seat changes of the accepted events."""
-    rows = chart_cells(t.staffing_chart).select(
-        "id", encode_key(_cell_key("subunit_id", "position_id")).alias("_k")
-    )
-    change = rows.join(counter_totals(settled), "_k").select("id", "_delta")
-    return t.staffing_chart.join(change, "id", "left").withColumn(
-        "occupied", (F.col("occupied") + F.coalesce("_delta", F.lit(0))).cast("int")
-    ).drop("_delta")
+    rows = chart_cells(t.staffing_chart).withColumn("_k", encode_key(_cell_key("subunit_id", "position_id")))
+    return _with_seats(t, rows.join(counter_totals(settled), "_k"))
 
 
 # ---------------------------------------------------------------- jobs

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from paygrid.operators.keys import assign_ids, count_before, lowest_per_key
+from paygrid.operators.keys import assign_ids, count_before, lowest_per_key, update_rows
 from paygrid.operators.ranking import top_k_per_group
 
 
@@ -76,3 +76,11 @@ def test_sized_buckets_split_a_hot_key(spark):
     got = {r.seq: r.n for r in count_before(df, ["k"], "seq", F.col("flag"), "n", bucket=bucket).collect()}
     want = {s: sum(1 for s2, k2, f2, _ in rows if k2 == k and s2 < s and f2) for s, k, _, _ in rows}
     assert got == want
+
+
+def test_updates_replace_named_columns_and_can_set_null(spark):
+    table = spark.createDataFrame([(1, 5, "a"), (2, 6, "b"), (3, 7, None)], "id long, n int, s string")
+    changes = spark.createDataFrame([(1, None), (3, 9), (8, 1)], "id long, n long")
+    got = update_rows(table, changes)
+    assert got.schema["n"].dataType == table.schema["n"].dataType
+    assert sorted(tuple(r) for r in got.collect()) == [(1, None, "a"), (2, 6, "b"), (3, 9, None)]
