@@ -1,4 +1,4 @@
-"""Next week's roster: who works which day, within the shift quotas.
+"""Shift planning: next week's roster, and the quotas that demand calls for.
 
 Every day a cell gives the smaller of its quota and its staff as shifts, to
 those with the fewest shifts so far that week, equal ones by employee id.
@@ -15,9 +15,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paygrid.functions.columns import to_date
+from paygrid.functions.columns import to_date, utc_day
 from paygrid.operators.keys import assign_ids
 from paygrid.plans.shifts import CELL, placed_staff, quotas
+from paygrid.plans.timecards import judge_requests, new_card_requests
 from paygrid.session import materialize
 from paygrid.sources.tables import Tables
 
@@ -59,6 +60,34 @@ def roster_rows(t: Tables, week_start: str | dt.date) -> DataFrame:
     )
 
 
+def needed_quota_rows(t: Tables) -> DataFrame:
+    """Per cell and weekday, the lowest quota under which no card request would
+    have been refused for lack of a place.
+
+    Without quotas, the first valid request of a person and day is accepted
+    whatever the others do, and meets the working cards filed before it.  The
+    admission under the stored schedule already counts those.
+    """
+    judged = judge_requests(t, new_card_requests(t.card_request), utc_day("arrived_at"))
+    accepted_then = F.col("_valid") & (F.col("date").isNull() | (F.col("seq") == F.col("_first_valid")))
+    needs_place = F.coalesce(F.col("hours_worked") != 0, F.lit(True))
+    met = F.coalesce("headcount", F.lit(0)) + F.col("_claims_before")
+    return (
+        judged.filter(accepted_then & needs_place & F.col("subunit_id").isNotNull())
+        .groupBy(*CELL, "week_day")
+        .agg(
+            F.max("quota").alias("quota"),
+            F.max(met + 1).cast("long").alias("needed"),
+            F.count_if(~F.col("accepted")).alias("turned_away"),
+        )
+    )
+
+
+def needed_quotas(spark: SparkSession, root: str) -> DataFrame:
+    """Weekday shift quotas that would have turned nobody away."""
+    return needed_quota_rows(Tables(spark, root))
+
+
 def weekly_roster(
     spark: SparkSession, root: str, week_start: str | dt.date = DEFAULT_WEEK
 ) -> DataFrame:

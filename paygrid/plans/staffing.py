@@ -512,10 +512,10 @@ def stays(t: Tables, verdicts: DataFrame) -> DataFrame:
     )
 
 
-def apply_staff_feed(t: Tables) -> dict[str, DataFrame]:
+def apply_staff_feed(t: Tables, verdicts: DataFrame | None = None) -> dict[str, DataFrame]:
     """All changed tables after the whole staffing feed: hires added under
     their new ids, everyone in their last cell, leavers gone."""
-    verdicts = materialize(staff_event_verdicts(t))
+    verdicts = verdicts if verdicts is not None else materialize(staff_event_verdicts(t))
     accepted = verdicts.filter("accepted")
     names = [c for c in t.employee.columns if c not in ("id", *CELL)]
     hires = accepted.filter(F.col("kind") == "hire").select("seq", F.col("person").alias("id"))
@@ -531,6 +531,58 @@ def apply_staff_feed(t: Tables) -> dict[str, DataFrame]:
     }
 
 
+def open_wishes(t: Tables, verdicts: DataFrame, after: dict[str, DataFrame]) -> DataFrame:
+    """Hires and moves that the feed refused for want of a seat, and that would
+    still be welcome: seq, kind, employee_id, the wanted cell and the current one."""
+    hires = verdicts.filter(
+        (F.col("kind") == "hire") & (F.col("reason") == "no_vacancy") & ~F.col("_required") & ~F.col("_reference")
+    ).select("seq", "kind", F.lit(None).cast("long").alias("employee_id"), *CELL,
+             F.lit(None).cast("long").alias("_sub"), F.lit(None).cast("long").alias("_pos"))
+    staff = after["employee"].select(
+        F.col("id").alias("employee_id"), F.col("subunit_id").alias("_sub"), F.col("position_id").alias("_pos"))
+    moves = (
+        verdicts.filter(F.col("kind") == "move").groupBy(F.col("person").alias("employee_id"))
+        .agg(F.max_by(F.struct("seq", "kind", *CELL, "reason"), "seq").alias("_last"))
+        .filter(F.col("_last.reason") == "check")
+        .select("employee_id", "_last.*").drop("reason")
+        .join(staff, "employee_id")
+        .filter(~(F.col("subunit_id").eqNullSafe(F.col("_sub")) & F.col("position_id").eqNullSafe(F.col("_pos"))))
+    )
+    return hires.unionByName(moves)
+
+
+def waiting_list_rows(t: Tables) -> DataFrame:
+    """Wishes left open by the staffing feed, settled all at once.
+
+    A cell takes its earliest wishes, as many as it has free seats and granted
+    movers leaving it.  Everything is granted at first; whatever then exceeds a
+    cell's seats is taken back, which may cost other cells a leaver, until
+    nothing changes.  Nothing taken back could have been granted, so what is
+    left is the largest set, and rings of moves between full cells succeed.  A
+    wish's place in its cell's queue never changes, so a round only counts the
+    leavers per cell.
+    """
+    verdicts = materialize(staff_event_verdicts(t))
+    after = apply_staff_feed(t, verdicts)
+    seats = chart_cells(after["staffing_chart"]).select(*CELL, (F.col("quantity") - F.col("occupied")).alias("_free"))
+    wishes = materialize(open_wishes(t, verdicts, after).join(seats, CELL))
+    queued = materialize(count_before(wishes, CELL, "seq", F.lit(True), "_ahead", order_bucket(wishes, "seq")))
+    granted, before = queued, None
+    while True:
+        now = granted.count()
+        if now == before:
+            break
+        before = now
+        leaving = granted.filter(F.col("kind") == "move").groupBy(
+            F.col("_sub").alias("subunit_id"), F.col("_pos").alias("position_id")).agg(F.count(F.lit(1)).alias("_leaving"))
+        granted = materialize(
+            queued.join(leaving, CELL, "left")
+            .filter(F.col("_ahead") < F.col("_free") + F.coalesce("_leaving", F.lit(0))).select(queued["*"])
+        )
+    return queued.join(granted.select("seq", F.lit(True).alias("_granted")), "seq", "left").select(
+        "seq", "kind", "employee_id", *CELL, F.coalesce("_granted", F.lit(False)).alias("granted"))
+
+
 def seat_forecast_rows(t: Tables) -> DataFrame:
     """Per charted cell and week of arrival: seats taken and freed by the
     accepted staffing feed, and the occupancy and free seats at week end."""
@@ -593,6 +645,12 @@ def assignment_history(spark: SparkSession, root: str) -> DataFrame:
     return stays(t, materialize(staff_event_verdicts(t)))
 
 
+def settle_waiting_list(spark: SparkSession, root: str) -> DataFrame:
+    """Which refused hires and moves the seats free after the feed allow,
+    swaps between full cells included."""
+    return waiting_list_rows(Tables(spark, root))
+
+
 def write_staffing_changes(
     spark: SparkSession, root: str, out: str, kind: str | None = None
 ) -> dict[str, str]:

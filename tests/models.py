@@ -18,13 +18,14 @@ def _lowest_quota(schedule_rows):
     return quota
 
 
-def replay_card_admission(con, as_of: dt.date | None = None):
+def replay_card_admission(con, as_of: dt.date | None = None, quota: dict | None = None):
     """Judge new-card requests in seq order; ``as_of`` None means each
-    request's UTC arrival day."""
+    request's UTC arrival day, ``quota`` None the stored schedule."""
     staff = {i: (s, p) for i, s, p in con.execute(
         "SELECT id, subunit_id, position_id FROM employee").fetchall()}
-    quota = _lowest_quota(con.execute(
-        "SELECT id, week_day, subunit_id, position_id, quantity FROM schedule").fetchall())
+    if quota is None:
+        quota = _lowest_quota(con.execute(
+            "SELECT id, week_day, subunit_id, position_id, quantity FROM schedule").fetchall())
     cards = con.execute(
         "SELECT DISTINCT id, employee_id, date, hours_worked FROM employee_card").fetchall()
     keys = set()

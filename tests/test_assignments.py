@@ -77,3 +77,38 @@ def test_people_hired_by_the_feed_can_move_and_leave(spark):
     staff = staffing.apply_staff_feed(changed)["employee"].collect()
     assert sorted((r.id, r.subunit_id, r.position_id) for r in staff) == sorted(
         ((emp, *cell) for emp, cell, _, _, until in want if until is None), key=lambda r: r[0])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01"])
+def test_waiting_list_grants_the_largest_set(spark, scale):
+    """Compared with taking back one wish at a time from replayed tables."""
+    con = duck_for(data_dir(scale))
+    stays = []
+    verdicts, chart = replay_staff_events(con, with_chart=True, stays=stays)
+    now = {emp: cell for emp, cell, _, _, until in stays if until is None}
+    known = {name: {r[0] for r in con.execute(f"SELECT id FROM {name}").fetchall()} for name in ("subunit", "job_position")}
+    wishes, last = {}, {}
+    for seq, kind, emp, name, surname, patronymic, sub, pos, full in con.execute(
+            "SELECT DISTINCT ON (seq) seq, kind, employee_id, name, surname, patronymic, subunit_id, position_id, "
+            "is_full_time FROM staff_event ORDER BY seq").fetchall():
+        if kind == "hire" and verdicts[seq][0] == "no_vacancy" and None not in (name, surname, patronymic, full):
+            if sub in known["subunit"] and pos in known["job_position"] and (sub, pos) in chart:
+                wishes[seq] = (None, (sub, pos))
+        elif kind == "move":
+            last[emp] = (seq, (sub, pos))
+    for emp, (seq, cell) in last.items():
+        if verdicts[seq][0] == "check" and emp in now and cell in chart and now[emp] != cell:
+            wishes[seq] = (emp, cell)
+    granted = set(wishes)
+    while True:
+        for cell in {cell for _, cell in wishes.values()}:
+            mine = sorted(seq for seq in granted if wishes[seq][1] == cell)
+            leaving = sum(1 for seq in granted if now.get(wishes[seq][0]) == cell)
+            if len(mine) > max(chart[cell][0] - chart[cell][1] + leaving, 0):
+                granted.remove(mine[-1])
+                break
+        else:
+            break
+    got = staffing.settle_waiting_list(spark, data_dir(scale)).collect()
+    assert {r.seq: (r.employee_id, (r.subunit_id, r.position_id)) for r in got} == wishes and wishes
+    assert {r.seq for r in got if r.granted} == granted
