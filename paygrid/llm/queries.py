@@ -90,12 +90,13 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
-    """How many words of every document a weighted mix of all sources takes."""
+    """How many words of every document a weighted mix of all sources takes,
+    and the output shard of each time it is drawn."""
     docs = materialize(table(spark, root, "documents").select(
         "doc_id", "source", mixing.word_count(F.col("text")).alias("size")))
     return mixing.mix(docs).select(
         "row.doc_id", "size", "source_size", "target",
-        (F.col("size") * F.size("copies")).alias("taken"))
+        (F.col("size") * F.size("copies")).alias("taken"), F.col("copies").alias("shards"))
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
