@@ -326,8 +326,11 @@ def _apply_last_cells(t: Tables, accepted_moves: DataFrame) -> DataFrame:
 def _apply_seat_changes(t: Tables, settled: DataFrame) -> DataFrame:
     """The chart with each lowest-id cell row's occupied moved by the net
     seat changes of the accepted events."""
-    rows = chart_cells(t.staffing_chart).withColumn("_k", encode_key(_cell_key("subunit_id", "position_id")))
-    return _with_seats(t, rows.join(counter_totals(settled), "_k"))
+    return _with_seats(t, _keyed_cells(t).join(counter_totals(settled), "_k"))
+
+
+def _keyed_cells(t: Tables) -> DataFrame:
+    return chart_cells(t.staffing_chart).withColumn("_k", encode_key(_cell_key("subunit_id", "position_id")))
 
 
 # ---------------------------------------------------------------- jobs
@@ -451,6 +454,24 @@ def _settle_staff_events(
     return settle_in_blocks(moves, entities, _seat_base(t), staff_event_step, block_events)
 
 
+def judge_more_events(
+    t: Tables, events: DataFrame, seats: DataFrame, gone: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Judge further hires and leaves of a feed whose earlier ones changed the
+    stored tables: ``seats`` holds net changes (``_k``, ``_delta``) per cell,
+    ``gone`` the leavers' ids.  Returns the verdicts and their own seat changes.
+    """
+    now = t.override(
+        staffing_chart=_with_seats(t, _keyed_cells(t).join(seats, "_k")),
+        employee=t.employee.join(gone, "id", "left_anti"),
+    )
+    nobody = events.select("employee_id", F.lit(None).cast("long").alias("_hire")).limit(0)
+    settled = materialize(_settle_staff_events(now, events, nobody, BLOCK_EVENTS))
+    verdicts = settled.select(
+        "seq", "kind", "employee_id", *CELL, F.col("_acc").alias("accepted"), F.col("_reason").alias("reason"))
+    return verdicts, counter_totals(settled)
+
+
 def staff_event_step(r, cur, tag, counter, extra):
     """One hire, move or leave judged against the evolving table and chart."""
     kind = r["kind"]
