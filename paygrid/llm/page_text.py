@@ -25,12 +25,13 @@ from paygrid.llm.training_pages import labelled_pages
 # Elements that flow inside a block of text.
 INLINE = frozenset((
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby "
-    "s samp small span strike strong sub sup time tt u var wbr").split())
+    "s samp small span strike strong sub sup time tt u var wbr "
+    "math mfrac mi mn mo mover mroot mrow ms msqrt mstyle msub msubsup msup mtext munder semantics").split())
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is never shown as running text.
 HIDDEN = frozenset((
-    "script style noscript template title textarea select button svg math iframe object canvas audio video head"
+    "script style noscript template title textarea select button svg annotation iframe object canvas audio video head"
 ).split())
 RAW = frozenset("script style textarea title".split())
 # Elements that a head may hold; any other, or text, ends a head left open.
@@ -65,9 +66,12 @@ class Page:
     def _parse(self, source: str) -> None:
         stack: list[tuple[str, int]] = [("page", 0)]  # open elements and their nodes
         hidden, in_link, at, fresh = 0, 0, 0, True
-        length = len(source)
+        # No tag ends after the last ">", and a comment begun there hides the rest.
+        # Looking no further keeps a page of unended tags from being searched anew for each.
+        last = source.rfind(">") + 1
+        length = source.find("<!--", last) if "<!--" in source[last:] else len(source)
         while at < length:
-            tag = _TAG.search(source, at)
+            tag = _TAG.search(source, at, last)
             text = source[at: tag.start() if tag else length]
             if hidden and stack[-1][0] == "head" and text.strip():
                 hidden -= _close_head(stack)[0]
@@ -81,6 +85,8 @@ class Page:
                     self.links[node] += len(text)
             if not tag:
                 break
+            if tag[0].startswith("<!--") and not tag[0].endswith("-->"):
+                break
             at = tag.end()
             name = (tag[2] or "").lower()
             if not name:

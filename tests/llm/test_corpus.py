@@ -239,3 +239,13 @@ def test_empty_tables(spark):
     assert fingerprints.fingerprint_edits(none).count() == 0
     assert mixing.mix(none.withColumn("size", F.lit(0).cast("long"))).count() == 0
     assert language_model.score(none, language_model.train(none)).count() == 0
+
+
+def test_pages_keep_formulas_and_bear_unended_tags():
+    def text(source):
+        return "".join(part for _, run in page_text.Page(source).runs for part in run)
+
+    assert text("<p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn></math> be</p>") == "Let x=2 be"
+    assert text("<p>a</p> b <!-- c") == "a b " and text("<p>a <!-- x > y") == "a "
+    assert text("<p>a <!-- x --> b") == "a  b" and text("a < b") == "a < b"
+    assert text("<p>a</p>" + "<a x" * 200_000).startswith("a<a x<a x")  # quick, as no tag can end here
