@@ -4,6 +4,11 @@ Unlabelled text contains toxic documents too, so treating it as clean would
 teach the classifier to miss them.  The risk on unlabelled text is therefore
 corrected by the share of toxic documents (the class prior), and the corrected
 part is kept non-negative so that the model cannot win by overfitting it.
+
+Every document that may be learned from takes part: the features are chosen by
+counts over all of them, and each block of them trains a model of its own
+beside the same toxic documents.  The mean of these models is the result, so
+the work spreads over the cluster and no document is left out.
 """
 
 from __future__ import annotations
@@ -21,8 +26,13 @@ from paygrid.llm.texts import Chunk, chunks, mix
 
 WIDTH = 1 << 18
 THRESHOLD = 0.7
-# Insults are inflected, so beginnings of words count beside whole words.
-STEMS = (4, 5, 6, 8)
+# Insults are inflected, so beginnings of words (in bytes) count beside whole words.
+STEMS = (4, 5, 6, 7, 8)
+# A feature counts by its share of a text's words, in percent, up to this many:
+# one suspicious word in a long text says little, the same in a short one much.
+MOST_PERCENT = 3.0
+# Unlabelled documents that train one model.
+BLOCK = 12_000
 
 # Words here are runs of letters; bytes above 127 belong to letters.
 _BREAKS = np.ones(256, dtype=bool)
@@ -33,17 +43,15 @@ _BREAKS[128:] = False
 
 @dataclass
 class ToxicityModel:
-    """Weights of the few features that speak for or against toxicity."""
+    """Weights of the features that speak for or against toxicity."""
 
     weights: np.ndarray
     bias: float
 
     def scores(self, chunk: Chunk) -> np.ndarray:
-        """Probability-like score of each text; each feature counts once."""
-        owners, features = word_features(chunk)
-        useful = self.weights[features] != 0
-        seen = np.unique(owners[useful] * WIDTH + features[useful])
-        total = np.bincount(seen // WIDTH, self.weights[seen % WIDTH], minlength=len(chunk))
+        """Probability-like score of each text."""
+        owners, features, shares = word_shares(chunk, self.weights != 0)
+        total = np.bincount(owners, self.weights[features] * shares, minlength=len(chunk))
         return sigmoid(total + self.bias)
 
 
@@ -60,110 +68,147 @@ def word_features(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), hashed.astype(np.int64)
 
 
+def word_shares(chunk: Chunk, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, feature and share of words of each text's wanted features."""
+    owners, features = word_features(chunk)
+    kept = wanted[features]
+    seen, times = np.unique(owners[kept] * WIDTH + features[kept], return_counts=True)
+    owners = seen // WIDTH
+    words = np.diff(chunk.word_offsets)[owners]
+    return owners, seen % WIDTH, np.minimum(100.0 * times / words, MOST_PERCENT)
+
+
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     usable: Column,
     most_toxic: int = 4000,
-    most_unlabelled: int = 12000,
 ) -> ToxicityModel:
-    """Fit on confirmed toxic documents and unlabelled text.
+    """Fit on confirmed toxic documents and all unlabelled text.
 
     ``usable`` says which doc_ids may be learned from.  At most ``most_toxic``
-    toxic documents and ``most_unlabelled`` others, picked by a hash of
-    ``doc_id``, are read; their hashed features (at most 2**18 a document), not
-    their texts, come to the driver.  The class prior is the share of toxic
-    rows among all usable labels.  Without any toxic row every score is low.
+    toxic documents, picked by a hash of ``doc_id``, are read; their hashed
+    features (at most 2**18 a document), not their texts, come to the driver.
+    All usable documents, also those without a doc_id, are the unlabelled text.
+    The class prior is the share of toxic rows among all usable labels.
+    Without any toxic row every score is low.
     """
     labels = labels.where("toxic is not null and doc_id is not null").where(usable)
-    prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
-    order = (F.xxhash64("doc_id"), "doc_id")
-    toxic = labels.where("toxic = 1").select("doc_id").distinct().orderBy(*order).limit(most_toxic)
-    others = (docs.where(usable).where("doc_id is not null").select("doc_id").distinct()
-              .orderBy(*order).limit(most_unlabelled))
-    picked = (toxic.withColumn("toxic", F.lit(1)).unionByName(others.withColumn("toxic", F.lit(0)))
-              .groupBy("doc_id").agg(F.max("toxic").alias("toxic"), F.min("toxic").alias("other")))
-    rows = (
-        docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-        .select("toxic", "other", "text")
-        .mapInArrow(_features, "toxic int, other int, features array<int>").toArrow()
-    )
-    features = list_column(rows["features"])
-    is_toxic, is_other = rows["toxic"].to_numpy() == 1, rows["other"].to_numpy() == 0
-    if not is_toxic.any() or not is_other.any():
+    prior = min(max(labels.agg(F.avg("toxic")).first()[0] or 0.0, 0.001), 0.9)
+    picked = (labels.where("toxic = 1").select("doc_id").distinct()
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_toxic))
+    rows = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text")
+            .mapInArrow(_shares_of(np.ones(WIDTH, dtype=bool)), SHARES).toArrow())
+    toxic = Rows(list_column(rows["features"]), list_column(rows["shares"]), WIDTH)
+    if not len(toxic):
+        return ToxicityModel(np.zeros(WIDTH), -4.0)
+    texts = docs.where(usable).select("text")
+    telling, count = telling_features(toxic, texts)
+    positive = _restrict(toxic, telling)
+    wanted = np.zeros(WIDTH, dtype=bool)
+    wanted[telling] = True
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = pa.Table.from_batches(batches, _SHARES)
+        if len(block):
+            unlabelled = Rows(list_column(block["features"]), list_column(block["shares"]), WIDTH)
+            fitted = fit(positive, _restrict(unlabelled, telling), prior)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(fitted), dtype=np.int32)),
+                                              pa.array(fitted)], names=["place", "weight"])
+
+    # Dealing the rows out evenly keeps blocks equal whatever ids or texts repeat.
+    means = (texts.mapInArrow(_shares_of(wanted), SHARES).repartition(-(-count // BLOCK) or 1)
+             .mapInArrow(run, "place int, weight double")
+             .groupBy("place").agg(F.avg("weight").alias("weight")).orderBy("place").toArrow())
+    fitted = means["weight"].to_numpy()
+    if not len(fitted):
         return ToxicityModel(np.zeros(WIDTH), -4.0)
-    return _fit([f for f, t in zip(features, is_toxic) if t],
-                [f for f, o in zip(features, is_other) if o], min(max(prior, 0.001), 0.9))
-
-
-def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for chunk in chunks(batch.column(2), lower=True, separators=_BREAKS):
-            owners, features = word_features(chunk)
-            seen = np.unique(owners * WIDTH + features)
-            offsets = np.searchsorted(seen, np.arange(len(chunk) + 1) * WIDTH)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(k).cast(pa.int32()).slice(chunk.first, len(chunk)) for k in (0, 1)]
-                + [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
-                                            pa.array(seen % WIDTH, pa.int32()))],
-                names=["toxic", "other", "features"])
-
-
-def _telling_features(toxic: Rows, in_others: np.ndarray, others: int, prior: float) -> np.ndarray:
-    """The few features that may carry weight, most frequent first.
-
-    Of the unlabelled documents that have a telling feature, at least half must
-    be toxic by the class prior, even if chance hid some of them.  A feature
-    that toxic documents almost only show beside one already chosen adds
-    nothing: it is another beginning of the same word, or a word that many
-    copies of one toxic text share.
+    weights = np.zeros(WIDTH)
+    weights[telling] = fitted[:-1]
+    return ToxicityModel(weights, float(fitted[-1]))
+
+
+SHARES = "features array<int>, shares array<double>"
+_SHARES = pa.schema({"features": pa.list_(pa.int32()), "shares": pa.list_(pa.float64())})
+
+
+def _shares_of(wanted: np.ndarray):
+    """The step that turns texts into their wanted features and shares."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(batch.column(0), lower=True, separators=_BREAKS):
+                owners, features, shares = word_shares(chunk, wanted)
+                offsets = pa.array(np.searchsorted(owners, np.arange(len(chunk) + 1)), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.ListArray.from_arrays(offsets, pa.array(features, pa.int32())),
+                     pa.ListArray.from_arrays(offsets, pa.array(shares))], schema=_SHARES)
+    return run
+
+
+def _restrict(rows: Rows, telling: np.ndarray) -> Rows:
+    """The same rows with only the telling features, numbered by their order."""
+    place = np.full(WIDTH, -1)
+    place[telling] = np.arange(len(telling))
+    kept = place[rows.features] >= 0
+    cuts = np.cumsum(np.bincount(rows.owners[kept], minlength=len(rows)))[:-1]
+    return Rows(np.split(place[rows.features[kept]], cuts), np.split(rows.values[kept], cuts), len(telling))
+
+
+def telling_features(toxic: Rows, texts: DataFrame) -> tuple[np.ndarray, int]:
+    """Features at least twice as common in toxic documents as in all texts.
+
+    Counts over all texts decide, less what chance may explain.  Returns the
+    features in ascending order and the number of texts.
     """
     in_toxic = np.bincount(toxic.features, minlength=WIDTH)
-    chance = in_others + np.sqrt(in_others) + 1
-    purity = prior * in_toxic / len(toxic) * others / chance
-    open_ = (in_toxic >= max(3, 0.004 * len(toxic))) & (purity > 0.5)
-    worth = in_toxic * np.minimum(purity, 1.0)
-    chosen = []
-    while open_.any():
-        best = int(np.argmax(np.where(open_, worth, -1)))
-        chosen.append(best)
-        having = np.zeros(len(toxic), dtype=bool)
-        having[toxic.owners[toxic.features == best]] = True
-        beside = np.bincount(toxic.features[having[toxic.owners]], minlength=WIDTH)
-        open_ &= beside < 0.9 * in_toxic
-    return np.array(chosen, dtype=np.int64)
-
-
-def _fit(toxic: list, others: list, prior: float, steps: int = 600) -> ToxicityModel:
-    """Minimise the non-negative risk of a linear model by full gradients.
-
-    The loss of a score z for a class is sigmoid(-z) towards that class, which
-    is bounded, so no single document can dominate the risk.
+    frequent = in_toxic >= max(3, 0.004 * len(toxic))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(WIDTH + 1, dtype=np.int64)  # the last entry counts texts
+        for batch in batches:
+            for chunk in chunks(batch.column(0), lower=True, separators=_BREAKS):
+                found[:WIDTH] += np.bincount(word_shares(chunk, frequent)[1], minlength=WIDTH)
+                found[WIDTH] += len(chunk)
+        used = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(found[used])],
+                                         names=["feature", "n"])
+
+    counts = texts.mapInArrow(run, "feature int, n bigint").groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
+    everywhere = np.zeros(WIDTH + 1)
+    everywhere[counts["feature"].to_numpy()] = counts["n"].to_numpy()
+    common, count = everywhere[:WIDTH], int(everywhere[WIDTH])
+    usual = (common + np.sqrt(common) + 1) / max(count, 1)
+    return np.flatnonzero(frequent & (in_toxic / len(toxic) > 2 * usual)), count
+
+
+def risk_gradient(
+    positive: Rows, unlabelled: Rows, prior: float, weights: np.ndarray, bias: float
+) -> tuple[np.ndarray, float]:
+    """Direction in which the non-negative risk of a linear model grows.
+
+    The loss of a score z is sigmoid(-z) towards toxic and sigmoid(z) towards
+    clean; it is bounded, so no single document can dominate.  The clean risk
+    is that of unlabelled text less the toxic documents' part in it.  Where it
+    is negative, the model overfits, and the step leads back up instead.
     """
-    ones = [np.ones(len(f)) for f in toxic]
-    in_others = np.bincount(np.concatenate(others).astype(np.int64), minlength=WIDTH)
-    telling = np.zeros(WIDTH, dtype=bool)
-    telling[_telling_features(Rows(toxic, ones, WIDTH), in_others, len(others), prior)] = True
-
-    def matrix(rows):
-        kept = [f[telling[f]] for f in rows]
-        return Rows(kept, [np.ones(len(f)) for f in kept], WIDTH)
-    positive, unlabelled = matrix(toxic), matrix(others)
-    weights, bias = np.zeros(WIDTH), -1.0
-    for_weights, for_bias = Adam(0.05), Adam(0.02)
+    on_positive = sigmoid(positive.dot(weights) + bias)
+    on_unlabelled = sigmoid(unlabelled.dot(weights) + bias)
+    clean_risk = on_unlabelled.mean() - prior * on_positive.mean()
+    up = prior * on_positive * (1 - on_positive) / len(positive)
+    down = on_unlabelled * (1 - on_unlabelled) / len(unlabelled)
+    own, rest = (-2 * up, down) if clean_risk >= 0 else (up, -down)
+    return positive.dot_transposed(own) + unlabelled.dot_transposed(rest), own.sum() + rest.sum()
+
+
+def fit(positive: Rows, unlabelled: Rows, prior: float, steps: int = 400) -> np.ndarray:
+    """Weights of one block's linear model, followed by its bias."""
+    weights, bias = np.zeros(positive.width), -1.0
+    for_weights, for_bias = Adam(0.05), Adam(0.05)
     for _ in range(steps):
-        on_positive = sigmoid(positive.dot(weights) + bias)
-        on_unlabelled = sigmoid(unlabelled.dot(weights) + bias)
-        clean_risk = on_unlabelled.mean() - prior * on_positive.mean()
-        # Derivative of each mean loss by the scores.
-        up = prior * on_positive * (1 - on_positive) / len(toxic)
-        down = on_unlabelled * (1 - on_unlabelled) / len(others)
-        # An overfitted, negative clean risk is stepped back instead of lowered.
-        own, rest = (-2 * up, down) if clean_risk >= 0 else (up, -down)
-        weights -= for_weights.step(positive.dot_transposed(own)
-                                    + unlabelled.dot_transposed(rest) + 1e-5 * weights)
-        bias -= for_bias.step(own.sum() + rest.sum())
-    return ToxicityModel(np.where(telling, weights, 0.0), float(bias))
+        slope, lift = risk_gradient(positive, unlabelled, prior, weights, bias)
+        weights -= for_weights.step(slope + 1e-5 * weights)
+        bias -= for_bias.step(lift)
+    return np.append(weights, bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

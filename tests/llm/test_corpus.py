@@ -209,6 +209,60 @@ def test_toxicity_is_learned_from_few_confirmed_documents(spark):
     assert got == {i: int(i % 10 == 0) for i in range(300)}
 
 
+def test_toxicity_learns_from_every_block(spark, monkeypatch):
+    # "grolm" is a made-up insult; clean texts hold it too, but rarely.
+    random = np.random.default_rng(4)
+    texts = []
+    for i in range(400):
+        words = [f"w{n}" for n in random.choice(["ab", "cd", "efg", "hij", "klm"], 200)]
+        for at in range(0, 200, 25 if i % 10 == 0 else 200):
+            words[at] = "grolm" if i % 10 == 0 or i % 4 == 1 else words[at]
+        texts.append((None if i % 50 == 49 else i, " ".join(words)))
+    docs = spark.createDataFrame([*texts, (400, None), (401, "")], "doc_id long, text string").repartition(3)
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(200)], "doc_id long, toxic int")
+    monkeypatch.setattr(toxicity, "BLOCK", 150)
+    model = toxicity.train_toxicity(docs, labels, F.lit(True))
+    got = [(r.doc_id, r.predicted) for r in toxicity.score_toxicity(docs, model).collect()]
+    assert sorted(i for i, p in got if p) == list(range(0, 400, 10))
+    assert len(got) == 402
+
+
+def test_toxicity_without_texts_or_toxic_labels(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, toxic int")
+    for texts, known in ((docs, labels.where("toxic = 0")), (docs, labels.limit(0)), (docs.limit(0), labels),
+                         (docs, labels)):
+        model = toxicity.train_toxicity(texts, known, F.lit(True))
+        assert all(r.predicted == 0 for r in toxicity.score_toxicity(docs, model).collect())
+
+
+@pytest.mark.parametrize("bias", [-0.5, 0.5])
+def test_toxicity_risk_gradient_equals_differences(bias):
+    random = np.random.default_rng(6)
+
+    def rows(n):
+        picks = [random.choice(6, 3, replace=False) for _ in range(n)]
+        return toxicity.Rows(picks, [random.uniform(0, 3, 3) for _ in picks], 6)
+    positive, unlabelled, weights = rows(8), rows(20), random.normal(0, 1, 6)
+
+    def loss(table, own, sign):
+        scores = [table.values[table.owners == i] @ own[table.features[table.owners == i]] + own[-1]
+                  for i in range(len(table))]
+        return np.mean([1 / (1 + np.exp(-sign * z)) for z in scores])
+
+    for prior in (0.1, 0.95):
+        start = np.append(weights, bias)
+        negative = loss(unlabelled, start, 1) < prior * loss(positive, start, 1)
+
+        def risk(own):
+            clean = loss(unlabelled, own, 1) - prior * loss(positive, own, 1)
+            return -clean if negative else prior * loss(positive, own, -1) + clean
+        steps = np.eye(7) * 1e-6
+        expected = [(risk(start + step) - risk(start - step)) / 2e-6 for step in steps]
+        slope, lift = toxicity.risk_gradient(positive, unlabelled, prior, weights, bias)
+        assert np.allclose([*slope, lift], expected, atol=1e-7)
+
+
 def test_main_text_on_layouts_not_trained_on(spark):
     model = page_text.train_page_model(page_text.labelled_pages(300))
     right = 0
