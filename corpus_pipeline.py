@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, stage by stage.
 
-Each stage reads what its predecessor kept, so a failed run can be resumed from
-the last folder written.
+Each stage reads what its predecessor wrote, so a stopped run that is given its
+folder again goes on after the last finished stage.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from paygrid.llm import mixing, packing, quality, repeats, simhash
 from paygrid.llm.queries import table, tokenizer
 from paygrid.session import checkpoint_root
+from paygrid.sources.sinks import published_version, read_published, write_tables
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,15 +56,19 @@ STAGES: list[tuple[str, Stage]] = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Apply all stages to ``documents`` and return the packed sequences.
 
-    Each stage's result is written below the shared checkpoint folder, in a
-    folder of this run's own, and read back by the next.
+    Each stage's result is written below ``folder`` and read back by the next.
+    To continue a stopped run, name its folder again, with the same tables:
+    finished stages are read, not repeated.  By default every run takes a new
+    folder below the shared checkpoint folder.  Nothing is removed.
     """
-    folder = f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
+    folder = folder or f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
     docs = table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/stage-{number}")
-        docs = spark.read.parquet(f"{folder}/stage-{number}")
+        name = f"stage-{number}"
+        if published_version(spark, folder, name) is None:
+            write_tables(spark, {name: stage(spark, docs, sf_dir)}, folder)
+        docs = read_published(spark, folder, name)
     return docs
