@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from paygrid.functions.columns import to_date, utc_day
 from paygrid.operators.keys import assign_ids
 from paygrid.plans.shifts import CELL, placed_staff, quotas
-from paygrid.plans.timecards import judge_requests, new_card_requests
+from paygrid.plans.timecards import judge_requests, new_card_arrivals
 from paygrid.session import materialize
 from paygrid.sources.tables import Tables
 
@@ -68,16 +68,15 @@ def needed_quota_rows(t: Tables) -> DataFrame:
     whatever the others do, and meets the working cards filed before it.  The
     admission under the stored schedule already counts those.
     """
-    judged = judge_requests(t, new_card_requests(t.card_request), utc_day("arrived_at"))
+    judged = judge_requests(t, new_card_arrivals(t.card_request), utc_day("arrived_at"))
     accepted_then = F.col("_valid") & (F.col("date").isNull() | (F.col("seq") == F.col("_first_valid")))
     needs_place = F.coalesce(F.col("hours_worked") != 0, F.lit(True))
-    met = F.coalesce("headcount", F.lit(0)) + F.col("_claims_before")
     return (
         judged.filter(accepted_then & needs_place & F.col("subunit_id").isNotNull())
         .groupBy(*CELL, "week_day")
         .agg(
             F.max("quota").alias("quota"),
-            F.max(met + 1).cast("long").alias("needed"),
+            F.max(F.col("_met") + 1).cast("long").alias("needed"),
             F.count_if(~F.col("accepted")).alias("turned_away"),
         )
     )

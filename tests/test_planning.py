@@ -72,3 +72,8 @@ def test_needed_quotas_turn_nobody_away(spark, scale):
     key = max(needed, key=needed.get)  # any lower quota refuses someone
     lower = replay_card_admission(con, quota=needed | {key: needed[key] - 1})
     assert any(lower[seq][1] is not None for seq in counted)
+
+
+def test_needed_quotas_store_no_copy_of_the_requests(spark):
+    plan = planning.needed_quotas(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "card_id" in plan and "ExistingRDD" not in plan
