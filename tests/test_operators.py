@@ -1,10 +1,13 @@
 """Generic operators against brute-force versions on rows built here."""
 
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from paygrid.operators.blocks import _replay_with
 from paygrid.operators.keys import assign_ids, count_before, lowest_per_key, update_rows
 from paygrid.operators.ranking import top_k_per_group
 
@@ -84,3 +87,21 @@ def test_updates_replace_named_columns_and_can_set_null(spark):
     got = update_rows(table, changes)
     assert got.schema["n"].dataType == table.schema["n"].dataType
     assert sorted(tuple(r) for r in got.collect()) == [(1, None, "a"), (2, 6, "b"), (3, 9, None)]
+
+
+def test_replaying_a_block_keeps_few_events_as_objects():
+    n = 40_000
+    events = pa.table({
+        "_seq": range(n), "_entity": range(n), "_nk": [f"cell {i % 50}" for i in range(n)],
+        "_start_k": pa.nulls(n, pa.string()), "_start_tag": pa.nulls(n, pa.string())})
+    counters = pa.table({"_k": [f"cell {i}" for i in range(50)], "_cnt": [0] * 50})
+
+    def enter(r, cur, tag, counter, extra):
+        return counter(r["_nk"]) < 100, None, [(r["_nk"], 1)], None
+
+    tracemalloc.start()
+    verdicts = _replay_with(enter, [])(events, counters)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(verdicts["_acc"].to_pylist()) == 5_000
+    assert peak < 400 * n
