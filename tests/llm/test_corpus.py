@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -303,3 +304,11 @@ def test_pages_keep_formulas_and_bear_unended_tags():
     assert text("<p>a</p> b <!-- c") == "a b " and text("<p>a <!-- x > y") == "a "
     assert text("<p>a <!-- x --> b") == "a  b" and text("a < b") == "a < b"
     assert text("<p>a</p>" + "<a x" * 200_000).startswith("a<a x<a x")  # quick, as no tag can end here
+
+
+def test_large_batches_are_handed_on_in_slices():
+    from paygrid.llm.workers import in_slices
+
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(7))})
+    slices = [part.column(0).to_pylist() for part in in_slices(iter([batch, batch.slice(0, 0)]), 3)]
+    assert slices == [[0, 1, 2], [3, 4, 5], [6]]
