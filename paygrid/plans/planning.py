@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paygrid.functions.columns import to_date, utc_day
+from paygrid.functions.columns import iso_weekday, to_date, utc_day
 from paygrid.operators.keys import assign_ids
 from paygrid.plans.shifts import CELL, placed_staff, quotas
 from paygrid.plans.timecards import judge_requests, new_card_arrivals
@@ -73,7 +73,7 @@ def needed_quota_rows(t: Tables) -> DataFrame:
     needs_place = F.coalesce(F.col("hours_worked") != 0, F.lit(True))
     return (
         judged.filter(accepted_then & needs_place & F.col("subunit_id").isNotNull())
-        .groupBy(*CELL, "week_day")
+        .groupBy(*CELL, iso_weekday("as_of").alias("week_day"))
         .agg(
             F.max("quota").alias("quota"),
             F.max(F.col("_met") + 1).cast("long").alias("needed"),
