@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from paygrid.operators.blocks import _replay_with
+from paygrid.operators.blocks import _replay_with, _streamed
 from paygrid.operators.keys import assign_ids, count_before, lowest_per_key, update_rows
 from paygrid.operators.ranking import top_k_per_group
 
@@ -105,3 +105,30 @@ def test_replaying_a_block_keeps_few_events_as_objects():
     tracemalloc.stop()
     assert sum(verdicts["_acc"].to_pylist()) == 5_000
     assert peak < 400 * n
+
+
+def test_blocks_stream_through_their_replay():
+    def enter(r, cur, tag, counter, extra):
+        return counter(r["_nk"]) < extra(r["_nk"], "_places"), None, [(r["_nk"], 1)], None
+
+    def row(block, counter=None, event=None):
+        return {"_blk": block, "_counter": counter, "_event": event}
+
+    def event(seq):
+        return {"_seq": seq, "_entity": seq, "_nk": "cell", "_start_k": "", "_start_tag": ""}
+
+    cell = {"_k": "cell", "_cnt": 0, "_places": 2}
+    rows = [row(0, cell), *[row(0, None, event(i)) for i in range(5)],
+            row(1, cell), *[row(1, None, event(i)) for i in range(5, 8)]]
+    schema = pa.RecordBatch.from_pylist([row(0, cell, event(0))]).schema
+    taken = []
+
+    def batches():
+        for start in range(0, len(rows), 2):
+            taken.append(start)
+            yield pa.RecordBatch.from_pylist(rows[start:start + 2], schema=schema)
+
+    verdicts = _streamed(_replay_with(enter, ["_places"]))(batches())
+    assert next(verdicts)["_seq"].to_pylist() == [0] and taken == [0]
+    accepted = {s: a for b in verdicts for s, a in zip(b["_seq"].to_pylist(), b["_acc"].to_pylist())}
+    assert accepted == {1: True, 2: False, 3: False, 4: False, 5: True, 6: True, 7: False}
